@@ -161,8 +161,9 @@ def daily_actuals(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_actual_target(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     sales = load_sales(spark, folder)
-    return summ.join_actual_target(summ.daily_actuals(sales),
-                                   tg.daily_targets(_targets(spark, folder, as_of, sales)))
+    joined = summ.join_actual_target(summ.daily_actuals(sales),
+                                     tg.daily_targets(_targets(spark, folder, as_of, sales)))
+    return joined.select(*SERIES, "date", "actual_cups", "actual_rev", "target_cups", "target_rev")
 
 
 def _daily_summary(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:

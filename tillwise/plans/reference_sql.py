@@ -1,3 +1,416 @@
-"""DuckDB SQL stating what queries return, as an independent check of the Spark plans."""
+"""DuckDB SQL stating what queries return, as an independent check of the Spark plans.
 
-ORACLE_SQL: dict[str, str] = {}
+The statements run over views named like the input tables (``slot_entries``, ``shops``,
+``holidays``, ``stored_targets``, ``day_notes``) and are written differently from the Spark
+plans: joins on date offsets instead of shifted aggregates, window ranks instead of
+``max_by``, correlated forms where the plans accumulate. The planning date is 2026-07-01.
+"""
+
+# Unicode white space at either end of a cell.
+EDGE_SPACE = r"'^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$'"
+PLAIN_NUMBER = r"'[+-]?[0-9]+(\.[0-9]+)?'"
+
+STRIPPED_ENTRIES_SQL = f"""
+entries AS (
+  SELECT * FROM slot_entries
+  QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY loaded_at) = 1
+),
+stripped AS (
+  SELECT *,
+    regexp_replace(Date, {EDGE_SPACE}, '', 'g') AS ds,
+    regexp_replace(Time, {EDGE_SPACE}, '', 'g') AS ts,
+    regexp_replace(order_counts, {EDGE_SPACE}, '', 'g') AS os,
+    regexp_replace(cups, {EDGE_SPACE}, '', 'g') AS cs,
+    regexp_replace(revenues, {EDGE_SPACE}, '', 'g') AS rs
+  FROM entries
+),
+parsed AS (
+  SELECT *,
+    CAST(CASE
+      WHEN regexp_full_match(ds, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN try_strptime(ds, '%Y/%m/%d')
+      WHEN regexp_full_match(ds, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime(ds, '%Y-%m-%d')
+      WHEN regexp_full_match(ds, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(ds, '%m/%d/%Y')
+    END AS DATE) AS pdate,
+    CASE
+      WHEN regexp_full_match(ts, {PLAIN_NUMBER})
+        THEN lpad(CAST(CAST(round_even(CAST(ts AS DOUBLE) * 24, 0) AS INTEGER) AS VARCHAR), 2, '0') || ':00'
+      WHEN regexp_full_match(ts, '[0-9]{{1,2}}:[0-9]{{2}}')
+        THEN lpad(split_part(ts, ':', 1), 2, '0') || ':' || split_part(ts, ':', 2)
+      ELSE ts
+    END AS ptime
+  FROM stripped
+)"""
+
+SALES_SQL = f"""
+{STRIPPED_ENTRIES_SQL},
+sales AS (
+  SELECT entry_id, shop_code, counter, pdate AS date,
+    nullif(regexp_replace(Weekday, {EDGE_SPACE}, '', 'g'), '') AS weekday,
+    nullif(regexp_replace(Week_num, {EDGE_SPACE}, '', 'g'), '') AS week_num,
+    ptime AS time,
+    CASE WHEN contains(ptime, ':') THEN TRY_CAST(split_part(ptime, ':', 1) AS INTEGER) END AS hour,
+    CASE WHEN regexp_full_match(os, {PLAIN_NUMBER}) THEN CAST(os AS DOUBLE) ELSE 0 END AS order_counts,
+    CASE WHEN regexp_full_match(cs, {PLAIN_NUMBER}) THEN CAST(cs AS DOUBLE) ELSE 0 END AS cups,
+    CASE WHEN regexp_full_match(rs, {PLAIN_NUMBER}) THEN CAST(rs AS DOUBLE) ELSE 0 END AS revenue,
+    loaded_at
+  FROM parsed WHERE pdate IS NOT NULL
+),
+wsales AS (
+  SELECT *, CAST(trunc(cups) AS BIGINT) AS cw, CAST(trunc(revenue) AS BIGINT) AS rw,
+    date - CAST(isodow(date) - 1 AS INTEGER) AS week_start
+  FROM sales
+)"""
+
+# Next Monday strictly after the planning date, and the freshness rule.
+CALENDAR_SQL = """
+last_dates AS (SELECT shop_code, counter, max(date) AS last_date FROM sales GROUP BY ALL),
+next_week AS (
+  SELECT l.shop_code, l.counter,
+    CAST(DATE '2026-07-01' + CAST(8 - isodow(DATE '2026-07-01') + d.i AS INTEGER) AS DATE) AS date
+  FROM last_dates l, range(7) AS d(i)
+  WHERE DATE '2026-07-01' - l.last_date <= 14
+),
+tcal AS (
+  SELECT DISTINCT shop_code, counter, date FROM sales
+  UNION SELECT shop_code, counter, date FROM next_week
+)"""
+
+SLOT_TARGETS_SQL = f"""
+WITH {SALES_SQL.strip()},
+{CALENDAR_SQL.strip()},
+slot_targets AS (
+  SELECT c.shop_code, c.counter, c.date, 'W' || lpad(CAST(weekofyear(c.date) AS VARCHAR), 2, '0') AS week_num,
+    s.time, CAST(round_even(avg(s.cups), 0) AS BIGINT) AS target_cups,
+    CAST(round_even(avg(s.revenue), 0) AS BIGINT) AS target_rev
+  FROM tcal c JOIN sales s
+    ON s.shop_code = c.shop_code AND s.counter = c.counter
+   AND (s.date = c.date - 7 OR s.date = c.date - 14)
+  WHERE s.time IS NOT NULL
+  GROUP BY c.shop_code, c.counter, c.date, s.time
+)"""
+
+
+def _pct(num: str, den: str, scale: int = 1000) -> str:
+    """Half-even rounding of num/den*100 to one decimal in exact integer arithmetic."""
+    n = f"(CAST({num} AS HUGEINT) * {scale})"
+    r = f"((({n} % {den}) + {den}) % {den})"
+    q = f"(({n} - {r}) // {den})"
+    return (f"CASE WHEN {den} > 0 THEN CAST(({q} + CASE WHEN 2 * {r} > {den} THEN 1 "
+            f"WHEN 2 * {r} = {den} AND {q} % 2 <> 0 THEN 1 ELSE 0 END) AS DOUBLE) / 10 END")
+
+
+DAILY_SQL = f"""
+{SLOT_TARGETS_SQL.strip()},
+firsts AS (SELECT shop_code, counter, date, min(entry_id) AS first_id FROM sales GROUP BY ALL),
+actuals AS (
+  SELECT s.shop_code, s.counter, s.date, any_value(f.weekday) AS weekday,
+    any_value(f.week_num) AS week_num, sum(s.cw) AS actual_cups, sum(s.rw) AS actual_rev
+  FROM wsales s JOIN firsts x USING (shop_code, counter, date)
+  JOIN sales f ON f.entry_id = x.first_id
+  GROUP BY s.shop_code, s.counter, s.date
+),
+dtargets AS (
+  SELECT shop_code, counter, date, sum(target_cups) AS target_cups, sum(target_rev) AS target_rev
+  FROM slot_targets GROUP BY ALL
+),
+daily AS (
+  SELECT a.shop_code, a.counter, a.date, a.weekday, a.week_num,
+    CAST(coalesce(t.target_cups, 0) AS BIGINT) AS target_cups,
+    CAST(coalesce(t.target_rev, 0) AS BIGINT) AS target_rev,
+    CAST(a.actual_cups AS BIGINT) AS actual_cups, CAST(a.actual_rev AS BIGINT) AS actual_rev,
+    {_pct('a.actual_rev', 'coalesce(t.target_rev, 0)')} AS achieved_pct
+  FROM actuals a LEFT JOIN dtargets t USING (shop_code, counter, date)
+)"""
+
+WEEKLY_SQL = f"""
+WITH {SALES_SQL.strip()},
+slot_week AS (
+  SELECT shop_code, counter, week_start, time, sum(cw) AS cups
+  FROM wsales WHERE time IS NOT NULL GROUP BY ALL
+),
+peaks AS (
+  SELECT shop_code, counter, week_start, time AS peak_hour, cups AS peak_cups FROM slot_week
+  QUALIFY row_number() OVER (PARTITION BY shop_code, counter, week_start ORDER BY cups DESC, time) = 1
+),
+weeks AS (
+  SELECT shop_code, counter, week_start, sum(cw) AS actual_cups, sum(rw) AS actual_rev,
+    count(*) FILTER (WHERE cw > 0) AS active
+  FROM wsales GROUP BY ALL
+)"""
+
+
+def _tenths(num: str, den: str) -> str:
+    """Half-even rounding of num/den to one decimal in exact integer arithmetic."""
+    return _pct(num, den, scale=10)
+
+
+ORACLE_SQL: dict[str, str] = {
+    "scan_text_table": "SELECT * FROM slot_entries",
+    "drop_blanks": f"""SELECT * FROM slot_entries
+        WHERE Date IS NOT NULL AND regexp_replace(Date, {EDGE_SPACE}, '', 'g') <> ''""",
+    "rename_columns": """SELECT entry_id, shop_code, counter, Date AS date, Weekday AS weekday,
+        Week_num AS week_num, Time AS time, order_counts, cups, revenues AS revenue, loaded_at
+        FROM slot_entries""",
+    "dedupe_redeliveries": """SELECT entry_id, any_value(shop_code) AS shop_code,
+        any_value(counter) AS counter, any_value(Date) AS Date, any_value(Weekday) AS Weekday,
+        any_value(Week_num) AS Week_num, any_value(Time) AS Time,
+        any_value(order_counts) AS order_counts, any_value(cups) AS cups,
+        any_value(revenues) AS revenues, any_value(loaded_at) AS loaded_at, count(*) AS n_copies
+        FROM slot_entries GROUP BY entry_id""",
+    "parse_dates": f"WITH {STRIPPED_ENTRIES_SQL.strip()} SELECT entry_id, Date AS date_text, pdate AS date FROM parsed",
+    "coerce_measures": f"""WITH {STRIPPED_ENTRIES_SQL.strip()},
+        v AS (SELECT entry_id,
+          CASE WHEN regexp_full_match(os, {PLAIN_NUMBER}) THEN CAST(os AS DOUBLE) ELSE 0 END AS o,
+          CASE WHEN regexp_full_match(cs, {PLAIN_NUMBER}) THEN CAST(cs AS DOUBLE) ELSE 0 END AS c,
+          CASE WHEN regexp_full_match(rs, {PLAIN_NUMBER}) THEN CAST(rs AS DOUBLE) ELSE 0 END AS r
+          FROM stripped)
+        SELECT entry_id, o AS orders_value, c AS cups_value, r AS revenue_value,
+          CAST(trunc(o) AS BIGINT) AS orders_whole, CAST(trunc(c) AS BIGINT) AS cups_whole,
+          CAST(trunc(r) AS BIGINT) AS revenue_whole FROM v""",
+    "normalize_slots": f"""WITH {STRIPPED_ENTRIES_SQL.strip()}
+        SELECT DISTINCT Time AS time_text, ptime AS slot FROM parsed""",
+    "slot_hour": f"""WITH t AS (SELECT DISTINCT Time AS time_text,
+          regexp_replace(Time, {EDGE_SPACE}, '', 'g') AS s FROM slot_entries)
+        SELECT time_text, CASE WHEN contains(s, ':') THEN TRY_CAST(split_part(s, ':', 1) AS INTEGER)
+          WHEN regexp_full_match(s, {PLAIN_NUMBER}) THEN CAST(trunc(CAST(s AS DOUBLE) * 24) AS INTEGER)
+          END AS hour FROM t""",
+    "ingest_slot_entries": f"WITH {SALES_SQL.strip()} SELECT * FROM sales",
+    "calendar_columns": f"""WITH {SALES_SQL.strip()}
+        SELECT DISTINCT date, CAST(isodow(date) - 1 AS INTEGER) AS weekday_num,
+          CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+          'W' || lpad(CAST(weekofyear(date) AS VARCHAR), 2, '0') AS week_num,
+          date - CAST(isodow(date) - 1 AS INTEGER) AS week_start,
+          strftime(date, '%Y/%m/%d') AS date_key FROM sales""",
+    "next_week_dates": f"WITH {SALES_SQL.strip()}, {CALENDAR_SQL.strip()} SELECT * FROM next_week",
+    "target_calendar": f"WITH {SALES_SQL.strip()}, {CALENDAR_SQL.strip()} SELECT * FROM tcal",
+    "seasonal_lag_join": f"""WITH {SALES_SQL.strip()}, {CALENDAR_SQL.strip()}
+        SELECT c.shop_code, c.counter, c.date, s.time, CAST(c.date - s.date AS INTEGER) AS lag_days,
+          s.entry_id, s.cups, s.revenue
+        FROM tcal c JOIN sales s ON s.shop_code = c.shop_code AND s.counter = c.counter
+          AND (s.date = c.date - 7 OR s.date = c.date - 14)""",
+    "slot_grid": f"""WITH {SALES_SQL.strip()}, {CALENDAR_SQL.strip()}
+        SELECT DISTINCT c.shop_code, c.counter, c.date, s.time FROM tcal c
+        JOIN (SELECT DISTINCT shop_code, counter, time FROM sales WHERE time IS NOT NULL) s
+        USING (shop_code, counter)""",
+    "slot_targets": f"{SLOT_TARGETS_SQL} SELECT * FROM slot_targets",
+    "daily_targets": f"""{SLOT_TARGETS_SQL} SELECT shop_code, counter, date,
+        sum(target_cups) AS target_cups, sum(target_rev) AS target_rev FROM slot_targets GROUP BY ALL""",
+    "targets_for_date": f"""WITH {SALES_SQL.strip()},
+        series AS (SELECT DISTINCT shop_code, counter FROM sales),
+        slots AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') || ':00' AS time FROM range(10, 23) t(h))
+        SELECT x.shop_code, x.counter, DATE '2026-06-22' AS date, x.time,
+          (SELECT CAST(round_even(avg(s.cups), 0) AS BIGINT) FROM sales s WHERE s.shop_code = x.shop_code
+             AND s.counter = x.counter AND s.time = x.time
+             AND s.date IN (DATE '2026-06-15', DATE '2026-06-08')) AS target_cups,
+          (SELECT CAST(round_even(avg(s.revenue), 0) AS BIGINT) FROM sales s WHERE s.shop_code = x.shop_code
+             AND s.counter = x.counter AND s.time = x.time
+             AND s.date IN (DATE '2026-06-15', DATE '2026-06-08')) AS target_rev
+        FROM (SELECT * FROM series, slots) x""",
+    "dense_targets": f"""WITH {SALES_SQL.strip()},
+        bounds AS (SELECT shop_code, counter, min(date) AS lo, max(date) AS hi FROM sales GROUP BY ALL),
+        days AS (SELECT shop_code, counter, CAST(unnest(generate_series(lo + 7, hi + 6, INTERVAL 1 DAY)) AS DATE) AS date
+                 FROM bounds WHERE lo + 7 <= hi + 6),
+        grid AS (SELECT d.*, lpad(CAST(h AS VARCHAR), 2, '0') || ':00' AS time FROM days d, range(10, 23) t(h)),
+        hist AS (SELECT g.shop_code, g.counter, g.date, g.time, avg(s.cups) AS c, avg(s.revenue) AS r
+                 FROM grid g JOIN sales s ON s.shop_code = g.shop_code AND s.counter = g.counter
+                  AND s.time = g.time AND (s.date = g.date - 7 OR s.date = g.date - 14) GROUP BY ALL)
+        SELECT g.shop_code, g.counter, g.date, 'W' || lpad(CAST(weekofyear(g.date) AS VARCHAR), 2, '0') AS week_num,
+          g.time, CAST(round_even(h.c, 0) AS BIGINT) AS target_cups, CAST(round_even(h.r, 0) AS BIGINT) AS target_rev
+        FROM grid g LEFT JOIN hist h USING (shop_code, counter, date, time)""",
+    "scan_targets": f"""WITH t AS (SELECT *, regexp_replace(date, {EDGE_SPACE}, '', 'g') AS ds,
+          regexp_replace(target_cups, {EDGE_SPACE}, '', 'g') AS tc,
+          regexp_replace(target_rev, {EDGE_SPACE}, '', 'g') AS tr FROM stored_targets),
+        p AS (SELECT *, CAST(CASE
+          WHEN regexp_full_match(ds, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN try_strptime(ds, '%Y/%m/%d')
+          WHEN regexp_full_match(ds, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime(ds, '%Y-%m-%d')
+          END AS DATE) AS pd FROM t)
+        SELECT row_no, shop_code, counter, pd AS date, week_num, time,
+          CASE WHEN regexp_full_match(tc, '[+-]?[0-9]+') THEN CAST(tc AS BIGINT) ELSE 0 END AS target_cups,
+          CASE WHEN regexp_full_match(tr, '[+-]?[0-9]+') THEN CAST(tr AS BIGINT) ELSE 0 END AS target_rev
+        FROM p WHERE pd IS NOT NULL""",
+    "daily_actuals": f"""{DAILY_SQL} SELECT shop_code, counter, date, weekday, week_num,
+        actual_cups, actual_rev FROM daily""",
+    "join_actual_target": f"""{DAILY_SQL} SELECT shop_code, counter, date, actual_cups, actual_rev,
+        target_cups, target_rev FROM daily""",
+    "attainment": f"{DAILY_SQL} SELECT shop_code, counter, date, achieved_pct FROM daily",
+    "attainment_band": f"""{DAILY_SQL} SELECT shop_code, counter, date, achieved_pct,
+        CASE WHEN achieved_pct >= 100 THEN 'met' WHEN achieved_pct >= 80 THEN 'near' ELSE 'missed' END AS band
+        FROM daily""",
+    "build_daily_summary": f"{DAILY_SQL} SELECT * FROM daily",
+    "weekly_totals": f"""WITH {SALES_SQL.strip()} SELECT shop_code, counter, week_start,
+        sum(cw) AS actual_cups, sum(rw) AS actual_rev FROM wsales GROUP BY ALL""",
+    "cups_per_active_slot": f"""{WEEKLY_SQL} SELECT shop_code, counter, week_start, active AS active_slots,
+        coalesce({_tenths('actual_cups', 'active')}, 0.0) AS avg_cups_per_hour FROM weeks""",
+    "weekly_peak_hour": f"{WEEKLY_SQL} SELECT * FROM peaks",
+    "build_weekly_summary": f"""{WEEKLY_SQL} SELECT w.shop_code, w.counter, w.week_start,
+        'W' || lpad(CAST(weekofyear(w.week_start) AS VARCHAR), 2, '0') AS week_num,
+        w.actual_cups, w.actual_rev, coalesce({_tenths('w.actual_cups', 'w.active')}, 0.0) AS avg_cups_per_hour,
+        p.peak_hour FROM weeks w LEFT JOIN peaks p USING (shop_code, counter, week_start)""",
+    "slice_period": f"""WITH {SALES_SQL.strip()} SELECT entry_id, shop_code, counter, date, time, cups, revenue
+        FROM sales WHERE date BETWEEN DATE '2026-06-15' AND DATE '2026-06-21'""",
+    "distinct_periods": f"""WITH {SALES_SQL.strip()} SELECT shop_code, counter, week_start,
+        count(DISTINCT date) AS n_dates FROM wsales GROUP BY ALL""",
+    "late_entry_report": f"""WITH {SALES_SQL.strip()} SELECT shop_code, week_start, count(*) AS n_entries,
+        count(*) FILTER (WHERE CAST(loaded_at AS DATE) - date > 1) AS n_late,
+        CAST(max(CAST(loaded_at AS DATE) - date) AS INTEGER) AS max_delay_days FROM wsales GROUP BY ALL""",
+    "repeated_slot_report": f"""WITH {SALES_SQL.strip()} SELECT shop_code, counter, date, time,
+        count(*) AS n_entries, min(cups) AS min_cups, max(cups) AS max_cups, min(revenue) AS min_revenue,
+        max(revenue) AS max_revenue, min(entry_id) AS first_entry_id, max(entry_id) AS last_entry_id
+        FROM sales GROUP BY ALL HAVING count(*) >= 2""",
+    "daily_peak_slot": f"""WITH {SALES_SQL.strip()} SELECT shop_code, counter, date, time, cups, revenue, entry_id
+        FROM sales QUALIFY row_number() OVER (PARTITION BY shop_code, counter, date
+          ORDER BY cups DESC, time NULLS FIRST, entry_id) = 1""",
+    "day_slot_profile": f"""WITH {SALES_SQL.strip()} SELECT shop_code, counter, date, entry_id, time, cups, revenue,
+        CAST(row_number() OVER (PARTITION BY shop_code, counter ORDER BY time NULLS FIRST, entry_id) AS INTEGER) AS slot_rank
+        FROM sales s WHERE date = (SELECT max(date) FROM sales x WHERE x.shop_code = s.shop_code AND x.counter = s.counter)""",
+    "positive_sales": f"""WITH {SALES_SQL.strip()} SELECT entry_id, shop_code, counter, date, time, hour, cups, revenue
+        FROM sales WHERE revenue > 0""",
+    "flag_incomplete_days": f"""WITH {SALES_SQL.strip()} SELECT entry_id, shop_code, counter, date,
+        count(*) OVER (PARTITION BY shop_code, counter, date) AS day_rows,
+        CAST(CASE WHEN count(*) OVER (PARTITION BY shop_code, counter, date) < 5 THEN 1 ELSE 0 END AS INTEGER)
+          AS is_incomplete_day FROM sales""",
+    "week_ordinal": f"""WITH {SALES_SQL.strip()}, w AS (SELECT DISTINCT shop_code, counter, week_start
+          FROM wsales WHERE revenue > 0)
+        SELECT shop_code, counter, week_start, CAST((SELECT count(*) FROM w e WHERE e.shop_code = w.shop_code
+          AND e.counter = w.counter AND e.week_start < w.week_start) AS INTEGER) AS week_idx FROM w""",
+    "walk_forward_folds": f"""WITH {SALES_SQL.strip()}, w AS (SELECT shop_code, counter, week_start, count(*) AS n
+          FROM wsales WHERE revenue > 0 GROUP BY ALL),
+        r AS (SELECT *, CAST(row_number() OVER (PARTITION BY shop_code, counter ORDER BY week_start) - 1 AS INTEGER) AS k,
+          coalesce(sum(n) OVER (PARTITION BY shop_code, counter ORDER BY week_start
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS n_train FROM w)
+        SELECT shop_code, counter, week_start AS test_week_start, k AS train_weeks,
+          CAST(n_train AS BIGINT) AS n_train, n AS n_test FROM r WHERE k >= 2""",
+}
+
+HOLIDAY_SQL = """
+hcal AS (SELECT holiday_date AS date, string_agg(DISTINCT name, ' / ' ORDER BY name) AS holiday_name
+         FROM holidays GROUP BY holiday_date)"""
+
+ORACLE_SQL.update({
+    "tag_holidays": f"""{DAILY_SQL}, {HOLIDAY_SQL.strip()}
+        SELECT d.shop_code, d.counter, d.date, CAST(CASE WHEN h.date IS NULL THEN 0 ELSE 1 END AS INTEGER) AS is_holiday,
+          coalesce(h.holiday_name, '') AS holiday_name FROM daily d LEFT JOIN hcal h USING (date)""",
+    "week_kpis": f"""{DAILY_SQL},
+        k AS (SELECT shop_code, counter, date - CAST(isodow(date) - 1 AS INTEGER) AS week_start,
+          sum(actual_rev) AS revenue, sum(actual_cups) AS cups, sum(target_rev) AS target_rev,
+          count(*) AS n_days, min(date) AS first_date, max(date) AS last_date,
+          max(achieved_pct) AS best_day_pct FROM daily GROUP BY ALL)
+        SELECT shop_code, counter, week_start, CAST(revenue AS BIGINT) AS revenue, CAST(cups AS BIGINT) AS cups,
+          CAST(target_rev AS BIGINT) AS target_rev, {_pct('revenue', 'target_rev')} AS achieved_pct, n_days,
+          CAST(floor(revenue / n_days) AS BIGINT) AS rev_per_day, CAST(floor(cups / n_days) AS BIGINT) AS cups_per_day,
+          first_date, last_date, best_day_pct FROM k""",
+    "week_over_week": f"""{DAILY_SQL},
+        k AS (SELECT shop_code, counter, date - CAST(isodow(date) - 1 AS INTEGER) AS week_start,
+          CAST(sum(actual_rev) AS BIGINT) AS revenue FROM daily GROUP BY ALL),
+        p AS (SELECT *, lag(week_start) OVER (PARTITION BY shop_code, counter ORDER BY week_start) AS prev_week_start,
+          revenue - lag(revenue) OVER (PARTITION BY shop_code, counter ORDER BY week_start) AS rev_change FROM k)
+        SELECT shop_code, counter, week_start, revenue, prev_week_start, rev_change,
+          CASE WHEN rev_change < 0 THEN 'down' ELSE 'up' END AS direction FROM p""",
+    "last_n_rows": f"""{DAILY_SQL} SELECT * FROM daily
+        QUALIFY row_number() OVER (PARTITION BY shop_code, counter ORDER BY date DESC) <= 5""",
+    "latest_period": f"""{DAILY_SQL}, d AS (SELECT *, date - CAST(isodow(date) - 1 AS INTEGER) AS week_start FROM daily)
+        SELECT shop_code, counter, date, week_start, actual_rev, target_rev, achieved_pct FROM d
+        WHERE week_start = (SELECT max(week_start) FROM d x WHERE x.shop_code = d.shop_code AND x.counter = d.counter)""",
+    "weekly_trend": f"""WITH {SALES_SQL.strip()},
+        w AS (SELECT shop_code, counter, week_start, sum(rw) AS actual_rev FROM wsales GROUP BY ALL)
+        SELECT shop_code, counter, week_start, actual_rev,
+          CAST(round_even(actual_rev / 1000.0, 0) AS BIGINT) AS rev_k,
+          week_start = max(week_start) OVER (PARTITION BY shop_code, counter) AS is_latest FROM w""",
+    "day_card": f"""{DAILY_SQL}, {HOLIDAY_SQL.strip()}
+        SELECT d.shop_code, d.counter, d.date, d.actual_rev, d.target_rev, d.actual_cups, d.target_cups,
+          d.achieved_pct, dayname(d.date) AS day_name, coalesce(h.holiday_name, '') AS holiday_name
+        FROM daily d LEFT JOIN hcal h USING (date)
+        QUALIFY row_number() OVER (PARTITION BY d.shop_code, d.counter ORDER BY d.date DESC) = 1""",
+    "week_daily_view": f"""{DAILY_SQL}, {HOLIDAY_SQL.strip()}
+        SELECT d.shop_code, d.counter, d.date,
+          strftime(d.date, '%m/%d(%a)') || CASE WHEN h.date IS NOT NULL THEN ' ★' ELSE '' END AS day_label,
+          d.actual_rev, nullif(d.target_rev, 0) AS target_rev, d.achieved_pct,
+          CASE WHEN d.achieved_pct >= 100 THEN 'met' WHEN d.achieved_pct >= 80 THEN 'near' ELSE 'missed' END AS band
+        FROM daily d LEFT JOIN hcal h USING (date)""",
+    "coverage_profile": f"""WITH {SALES_SQL.strip()},
+        pw AS (SELECT shop_code, counter, week_start, count(*) AS n FROM wsales WHERE revenue > 0 GROUP BY ALL),
+        pos AS (SELECT shop_code, counter, count(*) AS k, arg_max(n, week_start) AS last_n FROM pw GROUP BY ALL)
+        SELECT s.shop_code, s.counter, count(*) AS n_rows, count(DISTINCT s.date) AS n_days,
+          count(DISTINCT s.week_start) AS n_weeks, min(s.date) AS first_date, max(s.date) AS last_date,
+          count(DISTINCT s.date) < 14 AS short_history, coalesce(any_value(p.k), 0) < 3 AS few_weeks,
+          coalesce(any_value(p.last_n), 0) < 10 AS thin_test
+        FROM wsales s LEFT JOIN pos p USING (shop_code, counter) GROUP BY s.shop_code, s.counter""",
+    "shop_weekly_rollup": f"""{DAILY_SQL},
+        k AS (SELECT shop_code, date - CAST(isodow(date) - 1 AS INTEGER) AS week_start, sum(actual_rev) AS revenue,
+          sum(actual_cups) AS cups, sum(target_rev) AS target_rev, count(DISTINCT counter) AS n_counters
+          FROM daily GROUP BY ALL)
+        SELECT shop_code, week_start, CAST(revenue AS BIGINT) AS revenue, CAST(cups AS BIGINT) AS cups,
+          CAST(target_rev AS BIGINT) AS target_rev, n_counters, {_pct('revenue', 'target_rev')} AS achieved_pct FROM k""",
+    "city_weekly_rollup": f"""{DAILY_SQL},
+        k AS (SELECT shop_code, date - CAST(isodow(date) - 1 AS INTEGER) AS week_start, sum(actual_rev) AS revenue,
+          sum(actual_cups) AS cups, sum(target_rev) AS target_rev FROM daily GROUP BY ALL),
+        c AS (SELECT s.city, k.week_start, sum(k.revenue) AS revenue, sum(k.cups) AS cups,
+          sum(k.target_rev) AS target_rev, count(DISTINCT k.shop_code) AS n_shops
+          FROM k LEFT JOIN shops s USING (shop_code) GROUP BY ALL)
+        SELECT city, week_start, CAST(revenue AS BIGINT) AS revenue, CAST(cups AS BIGINT) AS cups,
+          CAST(target_rev AS BIGINT) AS target_rev, n_shops, {_pct('revenue', 'target_rev')} AS achieved_pct FROM c""",
+    "chain_weekly_leaderboard": f"""{DAILY_SQL},
+        k AS (SELECT shop_code, date - CAST(isodow(date) - 1 AS INTEGER) AS week_start, sum(actual_rev) AS revenue,
+          sum(target_rev) AS target_rev FROM daily GROUP BY ALL),
+        p AS (SELECT week_start, shop_code, {_pct('revenue', 'target_rev')} AS achieved_pct,
+          CAST(revenue AS BIGINT) AS revenue FROM k),
+        r AS (SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start
+          ORDER BY achieved_pct DESC, revenue DESC, shop_code) AS INTEGER) AS rank, shop_code, achieved_pct, revenue
+          FROM p WHERE achieved_pct IS NOT NULL)
+        SELECT * FROM r WHERE rank <= 10""",
+    "staffing_needs": f"""{SLOT_TARGETS_SQL},
+        t AS (SELECT shop_code, date, time, sum(target_cups) AS target_cups FROM slot_targets
+              WHERE date >= DATE '2026-07-06' GROUP BY ALL)
+        SELECT t.shop_code, t.date, t.time, CAST(t.target_cups AS BIGINT) AS target_cups,
+          s.cups_per_staff_hour AS capacity,
+          CAST(CASE WHEN s.cups_per_staff_hour IS NULL THEN NULL WHEN t.target_cups <= 0 THEN 0
+               ELSE ceil(t.target_cups / s.cups_per_staff_hour) END AS BIGINT) AS staff
+        FROM t LEFT JOIN shops s USING (shop_code)""",
+    "weather_revenue_profile": f"""WITH {SALES_SQL.strip()},
+        days AS (SELECT shop_code, date, sum(rw) AS revenue FROM wsales GROUP BY ALL),
+        notes AS (SELECT DISTINCT shop_code, note_date AS date,
+          lower(regexp_replace(weather, {EDGE_SPACE}, '', 'g')) AS weather_key
+          FROM day_notes WHERE weather IS NOT NULL)
+        SELECT n.weather_key, count(*) AS n_days, avg(d.revenue) AS mean_rev
+        FROM notes n JOIN days d USING (shop_code, date) WHERE n.weather_key <> '' GROUP BY ALL""",
+    "long_weekend_flags": f"""WITH {SALES_SQL.strip()},
+        days AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM sales),
+        f AS (SELECT d.date, CASE WHEN isodow(d.date) >= 6 OR d.date IN (SELECT holiday_date FROM holidays)
+          THEN 1 ELSE 0 END AS off FROM days d),
+        g AS (SELECT *, sum(1 - off) OVER (ORDER BY date) AS grp FROM f)
+        SELECT date, CAST(off AS INTEGER) AS is_day_off,
+          CAST(CASE WHEN off = 1 THEN sum(off) OVER (PARTITION BY grp) ELSE 0 END AS INTEGER) AS run_length,
+          CAST(CASE WHEN off = 1 AND sum(off) OVER (PARTITION BY grp) >= 3 THEN 1 ELSE 0 END AS INTEGER) AS is_long_weekend
+        FROM g""",
+    "slot_heatmap": f"""WITH {SALES_SQL.strip()},
+        cells AS (SELECT shop_code, counter, week_start, time, date, sum(cw) AS cups FROM wsales
+          WHERE time >= '10:00' AND time <= '22:00' AND time IN (SELECT lpad(CAST(h AS VARCHAR), 2, '0') || ':00'
+            FROM range(10, 23) t(h)) GROUP BY ALL),
+        ws AS (SELECT DISTINCT shop_code, counter, week_start, time FROM cells),
+        wd AS (SELECT DISTINCT shop_code, counter, week_start, date FROM wsales)
+        SELECT ws.shop_code, ws.counter, ws.week_start, ws.time, wd.date, CAST(coalesce(c.cups, 0) AS BIGINT) AS cups
+        FROM ws JOIN wd USING (shop_code, counter, week_start)
+        LEFT JOIN cells c USING (shop_code, counter, week_start, time, date)""",
+    "forecast_features": f"""WITH {SALES_SQL.strip()}, {HOLIDAY_SQL.strip()},
+        f AS (SELECT *, count(*) OVER (PARTITION BY shop_code, counter, date) AS day_rows FROM wsales)
+        SELECT f.entry_id, f.shop_code, f.counter, f.date, f.week_start,
+          CAST(isodow(f.date) - 1 AS INTEGER) AS weekday_num, f.hour,
+          CAST(CASE WHEN isodow(f.date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+          CAST(CASE WHEN h.date IS NULL THEN 0 ELSE 1 END AS INTEGER) AS is_holiday,
+          CAST(CASE WHEN f.day_rows < 5 THEN 1 ELSE 0 END AS INTEGER) AS is_incomplete_day, f.revenue
+        FROM f LEFT JOIN hcal h USING (date) WHERE f.revenue > 0""",
+    "holdout_split": f"""WITH {SALES_SQL.strip()},
+        p AS (SELECT * FROM wsales WHERE revenue > 0)
+        SELECT entry_id, shop_code, counter, week_start,
+          CASE WHEN week_start = max(week_start) OVER (PARTITION BY shop_code, counter) THEN 'test' ELSE 'train' END AS split
+        FROM p""",
+    "seasonal_mean_forecast": f"""WITH {SALES_SQL.strip()},
+        p AS (SELECT *, CAST(isodow(date) - 1 AS INTEGER) AS wd,
+          max(week_start) OVER (PARTITION BY shop_code, counter) AS last_week FROM wsales WHERE revenue > 0)
+        SELECT t.entry_id, t.shop_code, t.counter, t.revenue AS actual,
+          coalesce((SELECT avg(x.revenue) FROM p x WHERE x.shop_code = t.shop_code AND x.counter = t.counter
+                      AND x.week_start < t.week_start AND x.wd = t.wd AND x.hour = t.hour),
+                   (SELECT avg(x.revenue) FROM p x WHERE x.shop_code = t.shop_code AND x.counter = t.counter
+                      AND x.week_start < t.week_start)) AS forecast
+        FROM p t WHERE t.week_start = t.last_week""",
+})

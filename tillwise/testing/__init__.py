@@ -1,0 +1 @@
+"""Helpers for checking query results against DuckDB statements."""
