@@ -1,8 +1,8 @@
 """Calendar expressions.
 
 Dates are keyed as ``yyyy/M/d``, ``yyyy-M-d`` or ``M/d/yyyy`` with one or two digits for month
-and day. Each form is recognised by its shape, rewritten as ``yyyy-M-d`` and parsed with
-``try_to_date``, which gives null for impossible dates such as 2024/02/30.
+and day. Each form is tried with ``try_to_date``, which gives null for text of another shape
+and for impossible dates such as 2024/02/30.
 """
 
 from __future__ import annotations
@@ -12,26 +12,15 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.text import _col, strip_ws
 
-YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-YMD_DASH = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-MDY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Accepted date forms, tried in this order; month and day may have one or two digits.
+DATE_FORMS = {"ymd/": "yyyy/M/d", "ymd-": "yyyy-M-d", "mdy/": "M/d/yyyy"}
 
 
 def parse_mixed_date(c: Column | str, forms: tuple[str, ...] = ("ymd/", "ymd-", "mdy/")) -> Column:
-    """Parse stripped date text in the given forms; null when blank or not a real date."""
+    """Parse stripped date text by the first matching form; null when blank, of no accepted
+    form, or not a real date."""
     s = strip_ws(c)
-    rewrite = {
-        "ymd/": (YMD_SLASH, "$1-$2-$3"),
-        "ymd-": (YMD_DASH, "$1-$2-$3"),
-        "mdy/": (MDY_SLASH, "$3-$1-$2"),
-    }
-    canon = None
-    for form in forms:
-        pattern, repl = rewrite[form]
-        branch = F.regexp_replace(s, pattern, repl)
-        canon = (F.when(s.rlike(pattern), branch) if canon is None
-                 else canon.when(s.rlike(pattern), branch))
-    return F.try_to_date(canon, "yyyy-M-d")
+    return F.coalesce(*[F.try_to_date(s, DATE_FORMS[f]) for f in forms])
 
 
 def weekday_num(d: Column | str) -> Column:

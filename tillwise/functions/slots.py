@@ -20,8 +20,8 @@ def normalize_slot(c: Column | str) -> Column:
     ``H:MM`` gets a two-digit hour, any other text is kept stripped; null stays null."""
     s = strip_ws(c)
     from_fraction = F.format_string("%02d:00", F.rint(s.try_cast("double") * 24.0).try_cast("int"))
-    padded = F.concat(F.lpad(F.regexp_extract(s, CLOCK, 1), 2, "0"), F.lit(":"),
-                      F.regexp_extract(s, CLOCK, 2))
+    padded = F.concat(F.lpad(F.substring_index(s, ":", 1), 2, "0"), F.lit(":"),
+                      F.substring_index(s, ":", -1))
     return (F.when(s.rlike(PLAIN_NUMBER), from_fraction)
             .when(s.rlike(CLOCK), padded)
             .otherwise(s))

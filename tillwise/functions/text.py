@@ -1,7 +1,8 @@
 """Text cleaning for cells keyed by hand.
 
 Spark's ``trim`` only removes ASCII spaces, while sheets also carry ideographic spaces, tabs
-and no-break spaces. ``(?U)`` makes Java's ``\\s`` match every Unicode white-space character.
+and no-break spaces. ``btrim`` with the full set of Unicode white-space characters strips them
+all without a regular expression.
 """
 
 from __future__ import annotations
@@ -9,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line, no-break
+# space, ogham space mark, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+UNICODE_SPACES = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, 0x2000, 0x2001, 0x2002, 0x2003,
+    0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F,
+    0x3000))
 
 # Optional sign, ASCII digits, optionally a point and more digits: the only numbers accepted.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -21,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """The text with Unicode white space removed at both ends; null stays null."""
-    return F.regexp_replace(_col(c), UNICODE_EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_SPACES))
 
 
 def blank_to_null(c: Column | str) -> Column:

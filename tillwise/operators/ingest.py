@@ -70,8 +70,10 @@ def dedupe_redeliveries(raw: DataFrame) -> DataFrame:
 
 
 def distinct_entries(raw: DataFrame) -> DataFrame:
-    """One row per ``entry_id``; copies of an entry are identical, so any one stands for all."""
-    return raw.dropDuplicates(["entry_id"])
+    """One row per ``entry_id``. Copies of an entry are identical rows, so hash-partitioning on
+    ``entry_id`` and dropping equal rows within each partition is one shuffle, evenly spread
+    whatever the shop sizes, and the per-cell parsing after it runs on every partition."""
+    return raw.repartition("entry_id").distinct()
 
 
 def parse_dates(entries: DataFrame) -> DataFrame:
@@ -107,6 +109,9 @@ def slot_hours(raw: DataFrame) -> DataFrame:
 
 
 def _typed(entries: DataFrame) -> DataFrame:
+    entries = entries.select(
+        "entry_id", "shop_code", "counter", "loaded_at",
+        *[strip_ws(c).alias(c) for c in SHEET_COLUMNS])
     time = normalize_slot("Time")
     return entries.select(
         "entry_id", "shop_code", "counter",

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import SERIES
-from tillwise.functions import parse_mixed_date
+from tillwise.functions import parse_mixed_date, strip_ws
 from tillwise.operators.ingest import RAW_COLUMNS, ingest_rows
 from tillwise.sources import store
 from tillwise.sources.tables import SLOT_ENTRIES
@@ -68,7 +68,7 @@ def run_daily_actuals(spark: SparkSession, source: str, pattern: str = "*.parque
 
     bad = (_source(spark, source, pattern, files_per_batch)
            .where(F.col("Date").isNotNull() & parse_mixed_date("Date").isNull()
-                  & (F.regexp_replace("Date", r"(?U)^\s+|\s+$", "") != ""))
+                  & (strip_ws("Date") != ""))
            .select(*RAW_COLUMNS, F.lit("unparseable_date").alias("reason")))
 
     def quarantine(batch: DataFrame, epoch_id: int) -> None:
