@@ -1,7 +1,6 @@
 """Stored tables, the target upsert, the packed report round trip and streaming restarts."""
 
 import datetime as dt
-import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from tillwise.operators import packing
 from tillwise.plans import queries as q
 from tillwise.sources import store
-from tillwise.sources.tables import SLOT_ENTRIES
 from tillwise.streaming.daily_actuals import read_daily_actuals, run_daily_actuals
 
 
@@ -68,7 +66,8 @@ def _land(rows, path):
 
 
 def test_stream_restart_gives_batch_result(spark, tmp_path, tables_dir):
-    landing = tmp_path / "landing"
+    # The landing folder is named like the table, so the batch job reads the same rows.
+    landing = tmp_path / "slot_entries.parquet"
     landing.mkdir()
     at = dt.datetime(2026, 3, 1, 21, 0)
     # Made-up sheet rows; entry 2 is delivered again in the second file, entry 5 has a bad date.
@@ -94,5 +93,6 @@ def test_stream_restart_gives_batch_result(spark, tmp_path, tables_dir):
     assert got == [("S1", "K1", dt.date(2026, 2, 2), 5, 115, 3, at + dt.timedelta(days=30))]
     run_daily_actuals(spark, str(landing))
     assert [tuple(r) for r in read_daily_actuals(spark, table).collect()] == got
-    batch = q.daily_actuals(spark, str(landing)) if os.path.exists(landing / "slot_entries.parquet") else None
-    assert batch is None
+    batch = q.daily_actuals(spark, str(tmp_path)).select(
+        "shop_code", "counter", "date", "actual_cups", "actual_rev").collect()
+    assert [tuple(r) for r in batch] == [g[:5] for g in got]

@@ -27,23 +27,28 @@ def positive_sales(sales: DataFrame) -> DataFrame:
             .select("entry_id", *SERIES, "date", "time", "hour", "cups", "revenue"))
 
 
+def day_row_counts(sales: DataFrame) -> DataFrame:
+    """Rows per series-day, zero rows and repeated slots included (a partial aggregate)."""
+    return sales.groupBy(*SERIES, "date").agg(F.count(F.lit(1)).alias("day_rows"))
+
+
 def flag_incomplete_days(sales: DataFrame, min_rows: int = MIN_DAY_ROWS) -> DataFrame:
-    """Every sales row with its day's row count (zero rows and repeats included) and a flag
-    for days with fewer than ``min_rows`` rows. The count window covers one series-day."""
-    w = Window.partitionBy(*SERIES, "date")
-    n = F.count(F.lit(1)).over(w)
-    return (sales.select("entry_id", *SERIES, "date", n.alias("day_rows"))
-            .withColumn("is_incomplete_day", (F.col("day_rows") < min_rows).cast("int")))
+    """Every sales row with its day's row count and a flag for days with fewer than
+    ``min_rows`` rows. The count is aggregated first and joined back, so a day with very many
+    rows is split by the adaptive skew join rather than held by one window task."""
+    return (sales.select("entry_id", *SERIES, "date")
+            .join(day_row_counts(sales), [*SERIES, "date"], "inner")
+            .select("entry_id", *SERIES, "date", "day_rows",
+                    (F.col("day_rows") < min_rows).cast("int").alias("is_incomplete_day")))
 
 
 def forecast_features(sales: DataFrame, holidays: DataFrame,
                       min_rows: int = MIN_DAY_ROWS) -> DataFrame:
     """Features of every positive-revenue row; the incomplete-day count is taken before the
     zero rows are dropped."""
-    w = Window.partitionBy(*SERIES, "date")
-    flagged = sales.withColumn(
-        "is_incomplete_day", (F.count(F.lit(1)).over(w) < min_rows).cast("int"))
-    pos = flagged.where(F.col("revenue") > 0)
+    pos = (sales.where(F.col("revenue") > 0)
+           .join(day_row_counts(sales), [*SERIES, "date"], "inner")
+           .withColumn("is_incomplete_day", (F.col("day_rows") < min_rows).cast("int")))
     tagged = with_holidays(pos, holidays)
     return tagged.select(
         "entry_id", *SERIES, "date", week_start("date").alias("week_start"),

@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise import SERIES
-from tillwise.functions.shipping import ship_with_job
 from tillwise.functions import half_even, ratio_half_even, round1
+from tillwise.functions.shipping import ship_with_job
 from tillwise.operators.features import FEATURES4
 
-for _module in (__name__, ):
-    ship_with_job(_module)
+ship_with_job(__name__)
 
 EPS = 2.0 ** -52
 PINV_RCOND = 1e-13

@@ -42,8 +42,6 @@ CANONICAL_NAMES = {
 SALES_COLUMNS = ["entry_id", "shop_code", "counter", "date", "weekday", "week_num", "time",
                  "hour", "order_counts", "cups", "revenue", "loaded_at"]
 
-MEASURES = {"order_counts": "order_counts", "cups": "cups", "revenues": "revenue"}
-
 
 def scan_text_table(raw: DataFrame) -> DataFrame:
     """The landed rows with every sheet cell as the exact stored text, repeats included."""
@@ -70,10 +68,11 @@ def dedupe_redeliveries(raw: DataFrame) -> DataFrame:
 
 
 def distinct_entries(raw: DataFrame) -> DataFrame:
-    """One row per ``entry_id``. Copies of an entry are identical rows, so hash-partitioning on
-    ``entry_id`` and dropping equal rows within each partition is one shuffle, evenly spread
-    whatever the shop sizes, and the per-cell parsing after it runs on every partition."""
-    return raw.repartition("entry_id").distinct()
+    """One row per ``entry_id``. Copies of an entry are identical rows, so dropping equal rows
+    is enough; the aggregate drops copies map-side before its shuffle, so even an entry landed
+    a huge number of times sends at most one copy per input split across the network, and
+    the per-cell parsing after it runs on every shuffle partition."""
+    return raw.distinct()
 
 
 def parse_dates(entries: DataFrame) -> DataFrame:
@@ -147,14 +146,6 @@ def quarantine(raw: DataFrame) -> DataFrame:
             .where(F.col("reason") == "unparseable_date"))
 
 
-def sales_with_whole_measures(sales: DataFrame) -> DataFrame:
-    """Sales with cups and revenue truncated toward zero per row, as summaries count them."""
-    return sales.withColumns({
-        "cups_whole": truncate_long("cups"),
-        "rev_whole": truncate_long("revenue"),
-    })
-
-
 def entry_quality_report(raw: DataFrame) -> DataFrame:
     """Per shop and landing day: rows landed, copies, and the cells the ingest had to drop,
     coerce or repair, counted over distinct entries."""

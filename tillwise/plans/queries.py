@@ -36,9 +36,18 @@ from tillwise.sources.tables import (
 AS_OF = "2026-07-01"
 
 
+def _path(folder: str, table: str) -> str:
+    return f"{folder.rstrip('/')}/{table}.parquet"
+
+
 def load_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned sales rows of the folder's ``slot_entries``."""
-    return ing.ingest_sales(read_slot_entries(spark, folder))
+    """Cleaned sales rows of the folder's ``slot_entries``, the input of every sales job.
+
+    The clean table is written once per version of the raw files to the shared tables
+    folder and read back from there, so jobs share one ingest, and their scans read many
+    evenly sized files instead of re-parsing the raw text in every branch of a plan."""
+    return store.derived_table(spark, [_path(folder, "slot_entries")], "sales",
+                               lambda: ing.ingest_sales(read_slot_entries(spark, folder)))
 
 
 def _targets(spark: SparkSession, folder: str, as_of: str = AS_OF,
@@ -323,7 +332,11 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ranked_features(spark: SparkSession, folder: str) -> DataFrame:
-    return feats.with_week_idx(_features(spark, folder))
+    """Model features with week ranks, stored once per version of the sales and holidays
+    files, since every model and fold reads them several times."""
+    return store.derived_table(
+        spark, [_path(folder, "slot_entries"), _path(folder, "holidays")], "ranked_features",
+        lambda: feats.with_week_idx(_features(spark, folder)))
 
 
 def positive_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,7 +427,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per series: holdout MAPE of the baseline, linear, forest and segmented forests, both
     forests' gains over the baseline, the best score and the forest's top feature."""
-    feat = _ranked_features(spark, folder).persist()
+    feat = _ranked_features(spark, folder)
     f4, f5 = list(feats.FEATURES4), list(feats.FEATURES5)
     test = fc.last_fold(feat)
     bl = fc.seasonal_mean_forecast(feat).join(test.select("entry_id"), "entry_id", "left_semi")
@@ -481,7 +494,7 @@ def walk_forward_forest_predictions(spark: SparkSession, folder: str) -> DataFra
 def boosted_tree_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Walk-forward forecasts of gradient-boosted trees beside the seasonal-mean, linear and
     forest forecasts of the same test rows, rounded, with the fold's MAPE per model."""
-    feat = _ranked_features(spark, folder).persist()
+    feat = _ranked_features(spark, folder)
     f4 = list(feats.FEATURES4)
     gbt = trees.attach(feat.where(F.col("week_idx") >= 2),
                        trees.boosted_walk_forward(_units(feat, f4), f4), f4) \

@@ -14,8 +14,11 @@ folder under the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import time
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -112,3 +115,40 @@ def live_epoch_paths(spark: SparkSession, table_dir: str) -> list[str]:
             if live:
                 paths.append(live)
     return sorted(paths)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths`` (name, size, modification time): it changes
+    whenever an input changes."""
+    entries = []
+    for path in paths:
+        fs, root = _fs(spark, path)
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:20]
+
+
+@functools.cache
+def code_digest() -> str:
+    """A digest of this library's source, so derived tables are rebuilt after any change to
+    the code that derives them."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode("utf-8"))
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+def derived_table(spark: SparkSession, sources: list[str], name: str, build) -> DataFrame:
+    """The table ``build()`` derives from the files at ``sources``, written once per version
+    of those files and of this library under the shared tables folder, and read back by every
+    later job."""
+    key = f"{code_digest()}-{input_fingerprint(spark, sources)}"
+    table_dir = f"{tables_root(spark)}/derived/{name}-{key}"
+    path = current_version(spark, table_dir)
+    if path is None:
+        path = replace_table(build(), table_dir)
+    return spark.read.parquet(path)
