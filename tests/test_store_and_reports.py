@@ -36,6 +36,27 @@ def test_refresh_targets_is_idempotent_and_keeps_stored_keys(spark, data_root, t
     assert first.groupBy(*key).count().where("count > 1").count() == 0
 
 
+def test_refresh_all_tables_matches_the_standalone_jobs(spark, data_root, tables_dir):
+    folder = f"{data_root}/sf0.001"
+    log = {r.table: r for r in q.refresh_all_tables(spark, folder).collect()}
+    assert list(log) == ["sales_quarantine", "sales", "targets", "daily_summary",
+                         "weekly_summary", "forecast_features", "forecast_report"]
+
+    def stored(name):
+        return sorted(spark.read.parquet(log[name].path).collect())
+
+    assert stored("sales") == sorted(q.ingest_slot_entries(spark, folder).collect())
+    assert stored("daily_summary") == sorted(q.daily_summary(spark, folder).collect())
+    assert stored("weekly_summary") == sorted(q.build_weekly_summary(spark, folder).collect())
+    # The nightly report also carries the forest's forecasts and scores.
+    with_forest = packing.pack_forecast_report(
+        *q._report_inputs(q._ranked_features(spark, folder), with_forest=True))
+    assert stored("forecast_report") == sorted(with_forest.collect())
+    assert all(r.n_rows == len(stored(name)) for name, r in log.items())
+    again = {r.table: r.n_rows for r in q.refresh_all_tables(spark, folder).collect()}
+    assert again == {name: r.n_rows for name, r in log.items()}
+
+
 def test_unpack_undoes_pack(spark, data_root):
     folder = f"{data_root}/sf0.001"
     packed = q.pack_forecast_report(spark, folder)

@@ -564,7 +564,8 @@ def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
     """One run from raw rows to the stored tables: clean sales and quarantine, merged targets,
     daily and weekly summaries and the packed forecast report. Steps run in order and the
     first failure stops the run; each table is replaced only once its new version is fully
-    written. Later steps read the written sales table, which also cuts the lineage.
+    written. Later steps read the written sales and feature tables, which also cuts the
+    lineage: every model and fold reads the stored features instead of re-deriving them.
 
     Returns one row per written table with its path and row count."""
     root = store.tables_root(spark)
@@ -580,14 +581,14 @@ def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
     put("sales_quarantine", ing.quarantine(raw))
     sales = put("sales", sales_new)
     new_targets = tg.slot_targets(sales, tg.target_calendar(sales, as_of))
-    targets = put("targets", tg.merge_targets(
+    put("targets", tg.merge_targets(
         new_targets, tg.scan_targets(read_stored_targets(spark, folder))))
     put("daily_summary", summ.daily_summary(sales, new_targets))
     put("weekly_summary", summ.weekly_summary(sales))
-    feat = feats.with_week_idx(feats.forecast_features(sales, _holidays(spark, folder)))
+    feat = put("forecast_features",
+               feats.with_week_idx(feats.forecast_features(sales, _holidays(spark, folder))))
     pred, scores = _report_inputs(feat, with_forest=True)
     put("forecast_report", packing.pack_forecast_report(pred, scores))
-    del targets
     counts = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(counts, "table string, path string, n_rows bigint")
 
