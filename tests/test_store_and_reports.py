@@ -39,13 +39,16 @@ def test_refresh_targets_is_idempotent_and_keeps_stored_keys(spark, data_root, t
 def test_refresh_all_tables_matches_the_standalone_jobs(spark, data_root, tables_dir):
     folder = f"{data_root}/sf0.001"
     log = {r.table: r for r in q.refresh_all_tables(spark, folder).collect()}
-    assert list(log) == ["sales_quarantine", "sales", "targets", "daily_summary",
-                         "weekly_summary", "forecast_features", "forecast_report"]
+    assert list(log) == ["sales_quarantine", "sales", "run_targets", "targets", "daily_summary",
+                         "weekly_summary", "forecast_features", "forecast_rows",
+                         "forecast_report"]
 
     def stored(name):
         return sorted(spark.read.parquet(log[name].path).collect())
 
     assert stored("sales") == sorted(q.ingest_slot_entries(spark, folder).collect())
+    assert stored("run_targets") == sorted(q.slot_targets(spark, folder).collect())
+    assert stored("targets") == sorted(q.refresh_targets(spark, folder).collect())
     assert stored("daily_summary") == sorted(q.daily_summary(spark, folder).collect())
     assert stored("weekly_summary") == sorted(q.build_weekly_summary(spark, folder).collect())
     # The nightly report also carries the forest's forecasts and scores.

@@ -511,20 +511,29 @@ def boosted_tree_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 # Packed report, text exports and the full refresh -------------------------------------------
 
-def _report_inputs(feat: DataFrame, with_forest: bool) -> tuple[DataFrame, DataFrame]:
+def _forecast_rows(feat: DataFrame, with_forest: bool) -> DataFrame:
+    """Unrounded walk-forward forecasts of every test row, with the forest's when asked."""
     wf = fc.walk_forward_predictions(feat)
-    models = [("bl_mape", "bl_forecast"), ("lr_mape", "lr_forecast")]
     if with_forest:
-        rf = _forest_folds(feat).select("entry_id", "rf_forecast")
-        wf = wf.join(rf, "entry_id", "left")
-        models.append(("rf_mape", "rf_forecast"))
+        wf = wf.join(_forest_folds(feat).select("entry_id", "rf_forecast"), "entry_id", "left")
+    return wf
+
+
+def _report_from(wf: DataFrame, with_forest: bool) -> tuple[DataFrame, DataFrame]:
+    """Rounded detail predictions and MAPE scores of the forecast rows ``wf``."""
+    models = [("bl_mape", "bl_forecast"), ("lr_mape", "lr_forecast")]
     pred = fc.rounded_predictions(wf)
     if with_forest:
+        models.append(("rf_mape", "rf_forecast"))
         pred = pred.join(wf.select("entry_id", half_even("rf_forecast").alias("rf_pred")),
                          "entry_id", "left")
     return pred, fc.walk_forward_scores(wf, tuple(models))
 
 
+def _report_inputs(feat: DataFrame, with_forest: bool) -> tuple[DataFrame, DataFrame]:
+    return _report_from(_forecast_rows(feat, with_forest), with_forest)
+
+
 def pack_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     """The packed walk-forward report of the seasonal-mean and linear models (forest cells
     blank)."""
@@ -534,13 +543,14 @@ def pack_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Refit the seasonal-mean, linear and forest models for every test week of every series,
-    store the rounded forecasts and the MAPE scores, and return the scores."""
-    feat = _ranked_features(spark, folder).persist()
-    pred, scores = _report_inputs(feat, with_forest=True)
+    store the unrounded forecast rows once, derive the rounded forecasts and the MAPE scores
+    from them, and return the scores."""
     root = store.tables_root(spark)
+    rows = store.replace_table(_forecast_rows(_ranked_features(spark, folder), with_forest=True),
+                               f"{root}/forecast_rows")
+    pred, scores = _report_from(spark.read.parquet(rows), with_forest=True)
     store.replace_table(pred, f"{root}/forecast_predictions")
     path = store.replace_table(scores, f"{root}/forecast_scores")
-    feat.unpersist()
     return spark.read.parquet(path)
 
 
@@ -561,8 +571,9 @@ def stream_daily_actuals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    """One run from raw rows to the stored tables: clean sales and quarantine, merged targets,
-    daily and weekly summaries and the packed forecast report. Steps run in order and the
+    """One run from raw rows to the stored tables: clean sales and quarantine, this run's
+    targets and their merge into the stored sheet, daily and weekly summaries, model features,
+    walk-forward forecast rows and the packed forecast report. Steps run in order and the
     first failure stops the run; each table is replaced only once its new version is fully
     written. Later steps read the written sales and feature tables, which also cuts the
     lineage: every model and fold reads the stored features instead of re-deriving them.
@@ -580,15 +591,15 @@ def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
     sales_new = ing.require_rows(ing.ingest_sales(raw), "slot_entries")
     put("sales_quarantine", ing.quarantine(raw))
     sales = put("sales", sales_new)
-    new_targets = tg.slot_targets(sales, tg.target_calendar(sales, as_of))
+    new_targets = put("run_targets", tg.slot_targets(sales, tg.target_calendar(sales, as_of)))
     put("targets", tg.merge_targets(
         new_targets, tg.scan_targets(read_stored_targets(spark, folder))))
     put("daily_summary", summ.daily_summary(sales, new_targets))
     put("weekly_summary", summ.weekly_summary(sales))
     feat = put("forecast_features",
                feats.with_week_idx(feats.forecast_features(sales, _holidays(spark, folder))))
-    pred, scores = _report_inputs(feat, with_forest=True)
-    put("forecast_report", packing.pack_forecast_report(pred, scores))
+    rows = put("forecast_rows", _forecast_rows(feat, with_forest=True))
+    put("forecast_report", packing.pack_forecast_report(*_report_from(rows, with_forest=True)))
     counts = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(counts, "table string, path string, n_rows bigint")
 
