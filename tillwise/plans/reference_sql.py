@@ -90,6 +90,31 @@ slot_targets AS (
 )"""
 
 
+# The stored target sheet typed: dates in yyyy/M/d or yyyy-M-d, whole-number measures else 0.
+SCANNED_TARGETS_SQL = f"""
+st AS (SELECT *, regexp_replace(date, {EDGE_SPACE}, '', 'g') AS ds,
+    regexp_replace(target_cups, {EDGE_SPACE}, '', 'g') AS tc,
+    regexp_replace(target_rev, {EDGE_SPACE}, '', 'g') AS tr FROM stored_targets),
+st_parsed AS (SELECT *, CAST(CASE
+    WHEN regexp_full_match(ds, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN try_strptime(ds, '%Y/%m/%d')
+    WHEN regexp_full_match(ds, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime(ds, '%Y-%m-%d')
+    END AS DATE) AS pd FROM st),
+scanned AS (SELECT row_no, shop_code, counter, pd AS date, week_num, time,
+    CASE WHEN regexp_full_match(tc, '[+-]?[0-9]+') THEN CAST(tc AS BIGINT) ELSE 0 END AS target_cups,
+    CASE WHEN regexp_full_match(tr, '[+-]?[0-9]+') THEN CAST(tr AS BIGINT) ELSE 0 END AS target_rev
+  FROM st_parsed WHERE pd IS NOT NULL)"""
+
+# The stored sheet collapsed to one row per slot key, the largest row_no winning.
+UPSERTED_TARGETS_SQL = f"""
+{SCANNED_TARGETS_SQL.strip()},
+upserted AS (
+  SELECT shop_code, counter, date, arg_max(week_num, row_no) AS week_num, time,
+    arg_max(target_cups, row_no) AS target_cups, arg_max(target_rev, row_no) AS target_rev,
+    max(row_no) AS row_no
+  FROM scanned GROUP BY shop_code, counter, date, time
+)"""
+
+
 def _pct(num: str, den: str, scale: int = 1000) -> str:
     """Half-even rounding of num/den*100 to one decimal in exact integer arithmetic."""
     n = f"(CAST({num} AS HUGEINT) * {scale})"
@@ -217,17 +242,15 @@ ORACLE_SQL: dict[str, str] = {
         SELECT g.shop_code, g.counter, g.date, 'W' || lpad(CAST(weekofyear(g.date) AS VARCHAR), 2, '0') AS week_num,
           g.time, CAST(round_even(h.c, 0) AS BIGINT) AS target_cups, CAST(round_even(h.r, 0) AS BIGINT) AS target_rev
         FROM grid g LEFT JOIN hist h USING (shop_code, counter, date, time)""",
-    "scan_targets": f"""WITH t AS (SELECT *, regexp_replace(date, {EDGE_SPACE}, '', 'g') AS ds,
-          regexp_replace(target_cups, {EDGE_SPACE}, '', 'g') AS tc,
-          regexp_replace(target_rev, {EDGE_SPACE}, '', 'g') AS tr FROM stored_targets),
-        p AS (SELECT *, CAST(CASE
-          WHEN regexp_full_match(ds, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN try_strptime(ds, '%Y/%m/%d')
-          WHEN regexp_full_match(ds, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime(ds, '%Y-%m-%d')
-          END AS DATE) AS pd FROM t)
-        SELECT row_no, shop_code, counter, pd AS date, week_num, time,
-          CASE WHEN regexp_full_match(tc, '[+-]?[0-9]+') THEN CAST(tc AS BIGINT) ELSE 0 END AS target_cups,
-          CASE WHEN regexp_full_match(tr, '[+-]?[0-9]+') THEN CAST(tr AS BIGINT) ELSE 0 END AS target_rev
-        FROM p WHERE pd IS NOT NULL""",
+    "scan_targets": f"WITH {SCANNED_TARGETS_SQL.strip()} SELECT * FROM scanned",
+    "upsert_targets": f"WITH {UPSERTED_TARGETS_SQL.strip()} SELECT * FROM upserted",
+    "refresh_targets": f"""{SLOT_TARGETS_SQL}, {UPSERTED_TARGETS_SQL.strip()}
+        SELECT * FROM slot_targets
+        UNION ALL
+        SELECT u.shop_code, u.counter, u.date, u.week_num, u.time, u.target_cups, u.target_rev
+        FROM upserted u WHERE NOT EXISTS (
+          SELECT 1 FROM slot_targets n WHERE n.shop_code = u.shop_code AND n.counter = u.counter
+            AND n.date = u.date AND n.time = u.time)""",
     "daily_actuals": f"""{DAILY_SQL} SELECT shop_code, counter, date, weekday, week_num,
         actual_cups, actual_rev FROM daily""",
     "join_actual_target": f"""{DAILY_SQL} SELECT shop_code, counter, date, actual_cups, actual_rev,
