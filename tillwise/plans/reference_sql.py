@@ -251,6 +251,32 @@ ORACLE_SQL: dict[str, str] = {
         FROM upserted u WHERE NOT EXISTS (
           SELECT 1 FROM slot_targets n WHERE n.shop_code = u.shop_code AND n.counter = u.counter
             AND n.date = u.date AND n.time = u.time)""",
+    "entry_quality_report": f"""WITH {STRIPPED_ENTRIES_SQL.strip()},
+        landed AS (SELECT shop_code, CAST(loaded_at AS DATE) AS load_date, count(*) AS n_rows,
+          count(*) - count(DISTINCT entry_id) AS n_redelivered FROM slot_entries GROUP BY ALL),
+        checks AS (SELECT shop_code, CAST(loaded_at AS DATE) AS load_date,
+          count(*) FILTER (WHERE coalesce(ds, '') = '') AS n_blank_date,
+          count(*) FILTER (WHERE coalesce(ds, '') <> '' AND pdate IS NULL) AS n_bad_date,
+          count(*) FILTER (WHERE NOT (coalesce(regexp_full_match(os, {PLAIN_NUMBER}), false)
+            AND coalesce(regexp_full_match(cs, {PLAIN_NUMBER}), false)
+            AND coalesce(regexp_full_match(rs, {PLAIN_NUMBER}), false))) AS n_bad_measure,
+          count(*) FILTER (WHERE regexp_full_match(ts, {PLAIN_NUMBER})) AS n_fraction_time,
+          count(*) FILTER (WHERE CAST(loaded_at AS DATE) - pdate > 1) AS n_late
+          FROM parsed GROUP BY ALL)
+        SELECT l.shop_code, l.load_date, l.n_rows, l.n_redelivered, c.n_blank_date, c.n_bad_date,
+          c.n_bad_measure, c.n_fraction_time, c.n_late
+        FROM landed l JOIN checks c USING (shop_code, load_date)""",
+    "report_labels": f"""{DAILY_SQL},
+        hol AS (SELECT DISTINCT CAST(holiday_date AS DATE) AS date FROM holidays),
+        ws AS (SELECT *, date - CAST(isodow(date) - 1 AS INTEGER) AS mon FROM daily)
+        SELECT shop_code, counter, date,
+          strftime(date, '%m/%d(%a)') || CASE WHEN date IN (SELECT date FROM hol) THEN ' ★' ELSE '' END
+            AS day_label,
+          strftime(date, '%A') AS day_name,
+          strftime(mon, '%m/%d') || '–' || strftime(mon + 6, '%m/%d') AS week_range,
+          '$' || format('{{:,}}', CAST(actual_rev AS BIGINT)) AS rev_text,
+          '$' || CAST(CAST(round_even(actual_rev / 1000, 0) AS BIGINT) AS VARCHAR) || 'K' AS rev_k_text
+        FROM ws""",
     "daily_actuals": f"""{DAILY_SQL} SELECT shop_code, counter, date, weekday, week_num,
         actual_cups, actual_rev FROM daily""",
     "join_actual_target": f"""{DAILY_SQL} SELECT shop_code, counter, date, actual_cups, actual_rev,
