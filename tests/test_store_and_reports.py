@@ -25,6 +25,14 @@ def test_replace_keeps_old_version_until_new_one_is_complete(spark, tables_dir):
     assert store.read_stored(spark, table).count() == 7
 
 
+def test_empty_required_table_is_not_committed(spark, tables_dir):
+    table = f"{tables_dir}/t"
+    store.replace_table(spark.range(4), table, require_rows="numbers")
+    with pytest.raises(store.EmptyTableError):
+        store.replace_table(spark.range(4).where("id > 10"), table, require_rows="numbers")
+    assert store.read_stored(spark, table).count() == 4
+
+
 def test_refresh_targets_is_idempotent_and_keeps_stored_keys(spark, data_root, tables_dir):
     folder = f"{data_root}/sf0.001"
     first = q.refresh_targets(spark, folder)

@@ -179,10 +179,3 @@ def entry_quality_report(raw: DataFrame) -> DataFrame:
                     *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in
                       ["n_blank_date", "n_bad_date", "n_bad_measure", "n_fraction_time",
                        "n_late"]]))
-
-
-def require_rows(df: DataFrame, what: str) -> DataFrame:
-    """Fail when ``df`` is empty; the ingest of an empty sheet is an error."""
-    if df.isEmpty():
-        raise ValueError(f"{what}: no row survived the ingest")
-    return df

@@ -99,9 +99,9 @@ def ingest_slot_entries(spark: SparkSession, folder: str) -> DataFrame:
     unparseable dates, fail when no row survives, and return the clean table."""
     raw = read_slot_entries(spark, folder)
     root = store.tables_root(spark)
-    sales = ing.require_rows(ing.ingest_sales(raw), "slot_entries")
     store.replace_table(ing.quarantine(raw), f"{root}/sales_quarantine")
-    path = store.replace_table(sales, f"{root}/sales")
+    path = store.replace_table(ing.ingest_sales(raw), f"{root}/sales",
+                               require_rows="slot_entries")
     return spark.read.parquet(path)
 
 
@@ -583,14 +583,13 @@ def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
     raw = read_slot_entries(spark, folder)
     written: list[tuple[str, str]] = []
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        path = store.replace_table(df, f"{root}/{name}")
+    def put(name: str, df: DataFrame, **options: str) -> DataFrame:
+        path = store.replace_table(df, f"{root}/{name}", **options)
         written.append((name, path))
         return spark.read.parquet(path)
 
-    sales_new = ing.require_rows(ing.ingest_sales(raw), "slot_entries")
     put("sales_quarantine", ing.quarantine(raw))
-    sales = put("sales", sales_new)
+    sales = put("sales", ing.ingest_sales(raw), require_rows="slot_entries")
     new_targets = put("run_targets", tg.slot_targets(sales, tg.target_calendar(sales, as_of)))
     put("targets", tg.merge_targets(
         new_targets, tg.scan_targets(read_stored_targets(spark, folder))))

@@ -53,10 +53,19 @@ def _commit(spark: SparkSession, table_dir: str, version: str) -> None:
     fs.create(marker, False).close()
 
 
+class EmptyTableError(ValueError):
+    """A table that must have rows came out empty; its previous version stays live."""
+
+
 def replace_table(df: DataFrame, table_dir: str, fmt: str = "parquet",
-                  partition_by: list[str] | None = None, **options: str) -> str:
+                  partition_by: list[str] | None = None, require_rows: str | None = None,
+                  **options: str) -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and make it live.
 
+    With ``require_rows`` (a description of the input), an empty result is not committed and
+    raises :class:`EmptyTableError`. The check reads one row of the written files, so the
+    plan runs once however expensive it is.
+
     Returns the path of the written version."""
     spark = df.sparkSession
     table_dir = table_dir.rstrip("/")
@@ -66,6 +75,10 @@ def replace_table(df: DataFrame, table_dir: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if require_rows is not None and spark.read.format(fmt).options(**options).load(path).isEmpty():
+        fs, written = _fs(spark, path)
+        fs.delete(written, True)
+        raise EmptyTableError(f"{require_rows}: no row survived the ingest")
     _commit(spark, table_dir, version)
     return path
 
