@@ -16,6 +16,7 @@ from tillwise import SERIES
 from tillwise.functions import ratio_half_even, truncate_long, week_start
 from tillwise.functions.labels import day_label, day_name, money_k_text, money_text, thousands, week_range
 from tillwise.operators.calendar import with_holidays
+from tillwise.operators.ranking import rank_by_key_then_id
 from tillwise.operators.summaries import attainment_band, weekly_totals
 
 HEATMAP_SLOTS = tuple(f"{h:02d}:00" for h in range(10, 23))
@@ -124,11 +125,13 @@ def day_card(daily: DataFrame, holidays: DataFrame) -> DataFrame:
 def day_slot_profile(sales: DataFrame) -> DataFrame:
     """Per series, every keyed row of its latest sales day, ranked by slot then entry.
 
-    The rank window is partitioned by (series, date): one day's rows at a time."""
-    last = _latest_rows(sales, "date")
-    w = Window.partitionBy(*SERIES, "date").orderBy("time", "entry_id")
-    return last.select(*SERIES, "date", "entry_id", "time", "cups", "revenue",
-                       F.row_number().over(w).cast("int").alias("slot_rank"))
+    The rank is computed without gathering a day's rows in one task, so a day keyed far more
+    often than others is still spread over the cluster."""
+    last = _latest_rows(sales, "date").select(*SERIES, "date", "entry_id", "time", "cups",
+                                              "revenue")
+    ranked = rank_by_key_then_id(last, [*SERIES, "date"], "time", "entry_id", "slot_rank")
+    return ranked.select(*SERIES, "date", "entry_id", "time", "cups", "revenue",
+                         F.col("slot_rank").cast("int").alias("slot_rank"))
 
 
 def last_n_rows(daily: DataFrame, n: int = 5) -> DataFrame:
