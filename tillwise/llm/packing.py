@@ -75,8 +75,8 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Da
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                ids = words.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"].astype("Int64"), words.encode(batch["text"]), strict=True):
+                ids += end
                 start = 0
                 for length in cut(len(ids) // 4, capacity, lengths):
                     rows.append((part, ranks[length], doc_id, start, length, len(ids) // 4,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import sentencepiece
@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 from tillwise.functions.shipping import ship_with_job
-from tillwise.llm.word_tokens import slices
+from tillwise.llm.word_tokens import SLICE, slices
 
 # The model's mark for a space.
 SPACE = "▁"
@@ -56,29 +56,41 @@ class PieceCounts:
     def _prove_whole(self, strings: list[str]) -> frozenset[str]:
         return frozenset(s for s, n in zip(strings, self._merged(strings), strict=True) if n == 1)
 
-    def count(self, text: str | None) -> int:
-        """Tokens of a text without begin or end tokens; 0 for null."""
-        total = 0
-        if not text:
-            return total
-        # To the model its own mark in a text is a space.
-        for i, data in enumerate(slices(text.replace(SPACE, " ").encode("utf-8"))):
-            # Each word stands behind one space: the model's own before the text, else the text's.
-            if i and data.startswith(b" "):
-                data = data[1:]
-            elif i:
-                data = b"\n" + data[1:]
-                total -= 1
-            spaced = b"  " in data or data.startswith(b" ") or data.endswith(b" ")
-            words = [w[1:] for w in re.findall(b" +[^ ]*", b" " + data)] if spaced else data.split(b" ")
-            missing = set(words).difference(self.words)
-            if missing:
-                if len(self.words) > KNOWN_WORDS:
-                    self.words.clear()
-                    missing = set(words)
-                self._learn(list(missing))
-            total += sum(map(self.words.__getitem__, words))
-        return total
+    def count(self, texts: Iterable[str | None]) -> list[int]:
+        """Tokens of each text without begin or end tokens; 0 for null."""
+        totals: list[int] = []
+        waiting: list[tuple[int, list[bytes]]] = []
+        size = 0
+        for at, text in enumerate(texts):
+            totals.append(0)
+            # To the model its own mark in a text is a space.
+            for i, data in enumerate(slices((text or "").replace(SPACE, " ").encode("utf-8"))):
+                if i and data.startswith(b"\n"):
+                    totals[at] -= 1  # the space that every list of words has before its first
+                elif i:
+                    data = data[1:]
+                if data or i:
+                    waiting.append((at, self._words(data)))
+                    size += len(data)
+                if size > SLICE:
+                    self._look_up(waiting, totals)
+                    waiting, size = [], 0
+        self._look_up(waiting, totals)
+        return totals
+
+    @staticmethod
+    def _words(data: bytes) -> list[bytes]:
+        """Words that stand behind one space each; a word keeps further spaces before it."""
+        if b"  " in data or data.startswith(b" ") or data.endswith(b" "):
+            return [word[1:] for word in re.findall(b" +[^ ]*", b" " + data)]
+        return data.split(b" ")
+
+    def _look_up(self, waiting: list[tuple[int, list[bytes]]], totals: list[int]) -> None:
+        if len(self.words) > KNOWN_WORDS:
+            self.words = {}
+        self._learn(list(set().union(*(words for _, words in waiting)).difference(self.words)))
+        for at, words in waiting:
+            totals[at] += sum(map(self.words.__getitem__, words))
 
     def _learn(self, words: list[bytes]) -> None:
         runs = [self.runs.findall((" " + w.decode("utf-8")).replace(" ", SPACE)) for w in words]
@@ -97,7 +109,7 @@ def piece_count(text: Column, model: bytes) -> Column:
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counts = PieceCounts(model, whole)
         for texts in batches:
-            yield pd.Series([counts.count(t) for t in texts], dtype="int64")
+            yield pd.Series(counts.count(texts), dtype="int64")
 
     return counted(text)
 

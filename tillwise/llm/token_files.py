@@ -38,7 +38,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         words, shard, start = WordTokens(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = [words.encode(t) + end for t in batch["text"]]
+            ids = [i + end for i in words.encode(batch["text"])]
             counts = np.array([len(i) // 4 for i in ids], np.int64)
             yield pd.DataFrame({"shard": shard, "start": start + np.cumsum(counts) - counts,
                                 "doc_id": batch["doc_id"].astype("Int64"), "n_tokens": counts, "ids": ids})

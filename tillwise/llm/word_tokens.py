@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,6 +17,8 @@ WORD_END = "</w>"
 # Words that a worker remembers, and bytes of text that it takes apart at a time.
 KNOWN_WORDS = 400_000
 SLICE = 1 << 20
+# New words that the library gets as one text.
+TOGETHER = 200
 
 
 def slices(data: bytes, size: int = SLICE) -> Iterator[bytes]:
@@ -43,52 +45,67 @@ class WordTokens:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; none for null."""
-        if not text:
-            return b""
-        out = []
-        for piece in slices(text.encode("utf-8")):
-            words = piece.split()
-            missing = set(words).difference(self.words)
-            if missing:
-                if len(self.words) > KNOWN_WORDS:
-                    self.words.clear()
-                    self.parts.clear()
-                    missing = set(words)
-                self._learn(missing)
-            out.append(b"".join(map(self.words.__getitem__, words)))
-        return b"".join(out)
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
+        found: list[list[bytes]] = []
+        waiting: list[tuple[list[bytes], list[bytes]]] = []
+        size = 0
+        for text in texts:
+            found.append([])
+            for piece in slices((text or "").encode("utf-8")):
+                waiting.append((found[-1], piece.split()))
+                size += len(piece)
+                if size > SLICE:
+                    self._look_up(waiting)
+                    waiting, size = [], 0
+        self._look_up(waiting)
+        return [b"".join(parts) for parts in found]
+
+    def _look_up(self, waiting: list[tuple[list[bytes], list[bytes]]]) -> None:
+        """Add the ids of each list of words to the list beside it."""
+        if len(self.words) > KNOWN_WORDS:
+            self.words, self.parts = {}, {"": b""}
+        self._learn(set().union(*(words for _, words in waiting)).difference(self.words))
+        for ids, words in waiting:
+            ids.append(b"".join(map(self.words.__getitem__, words)))
 
     def _learn(self, words: set[bytes]) -> None:
-        taken_apart = {}
+        """Encode the letters of new words together and everything else by itself."""
+        taken_apart, letters, others = {}, set(), set()
         for word in words:
             text = word.decode("utf-8")
             match = LETTERS_THEN_MARKS.fullmatch(text)
-            taken_apart[word] = (match[1].lower(), match[2]) if match else (text, "")
-        parts = {part for pair in taken_apart.values() for part in pair if part} - self.parts.keys()
-        letters = [p for p in parts if p.isalpha() and LETTERS_THEN_MARKS.fullmatch(p)]
+            if match:
+                head, tail = match[1].lower(), match[2]
+                letters.add(head)
+            else:
+                head, tail = "", text
+            others.add(tail)
+            taken_apart[word] = head, tail
+        letters = [part for part in letters if part not in self.parts]
         if not self._learn_letters(letters):
-            letters = []
-        others = list(parts.difference(letters))
+            others.update(letters)
+        others = [part for part in others if part not in self.parts]
         for part, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False),
                                strict=True):
             self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        self.parts[""] = b""
-        self.words.update((word, self.parts[head] + self.parts[tail])
-                          for word, (head, tail) in taken_apart.items())
+        parts = self.parts
+        for word, (head, tail) in taken_apart.items():
+            self.words[word] = parts[head] + parts[tail] if tail else parts[head]
 
     def _learn_letters(self, words: list[str]) -> bool:
         """Encode many words as one text and cut its ids behind each token that ends a word."""
-        ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words) or len(words) and ends[-1] != len(ids):
+        texts = [" ".join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array([i for encoding in found for i in encoding.ids], "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(ends) != len(words) or len(words) and ends[-1] != ids.nbytes:
             return False
-        start = 0
+        data, start = ids.tobytes(), 0
         for word, end in zip(words, ends.tolist(), strict=True):
-            self.parts[word] = ids[start:end].tobytes()
+            self.parts[word] = data[start:end]
             start = end
         return True
 
