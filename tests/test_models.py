@@ -95,13 +95,13 @@ def test_forest_laws(spark):
     units = trees.resampling_units(feat, f4)
     cells = trees.forest_holdout(units, f4)
     test = fc.last_fold(feat)
-    pred = trees.attach(test, cells, f4).toPandas()
+    pred = trees.attach(test, cells, f4, feat).toPandas()
     assert len(pred) == test.count()
     pdf = feat.toPandas()
     for series, rows in pred.groupby("counter"):
         train = pdf[(pdf.counter == series) & (pdf.week_idx < rows.week_idx.max())]
         assert rows.rf_forecast.between(train.revenue.min(), train.revenue.max()).all()
-    again = trees.attach(test, trees.forest_holdout(units, f4), f4).toPandas()
+    again = trees.attach(test, trees.forest_holdout(units, f4), f4, feat).toPandas()
     assert np.array_equal(np.sort(pred.rf_forecast), np.sort(again.rf_forecast))
     imp = trees.forest_importance(trees.resampling_units(feat)).toPandas()
     for _, g in imp.groupby("counter"):

@@ -4,7 +4,7 @@ import pytest
 
 from tillwise.plans import queries as q
 from tillwise.plans.reference_sql import ORACLE_SQL
-from tillwise.testing.compare import compare, duckdb_result
+from compare import compare, duckdb_result
 
 CORE = ["ingest_slot_entries", "slot_targets", "build_daily_summary", "build_weekly_summary",
         "week_kpis", "seasonal_mean_forecast", "walk_forward_folds", "long_weekend_flags"]

@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.text import _col, strip_ws
 
-# Accepted date forms, tried in this order; month and day may have one or two digits.
-DATE_FORMS = {"ymd/": "yyyy/M/d", "ymd-": "yyyy-M-d", "mdy/": "M/d/yyyy"}
+# Accepted date forms, tried in this order, with their shapes: a pattern letter alone would also
+# take more than two digits.
+DATE_FORMS = {
+    "ymd/": ("yyyy/M/d", "^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"),
+    "ymd-": ("yyyy-M-d", "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+    "mdy/": ("M/d/yyyy", "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+}
 
 
 def parse_mixed_date(c: Column | str, forms: tuple[str, ...] = ("ymd/", "ymd-", "mdy/")) -> Column:
     """Parse stripped date text by the first matching form; null when blank, of no accepted
     form, or not a real date."""
     s = strip_ws(c)
-    return F.coalesce(*[F.try_to_date(s, DATE_FORMS[f]) for f in forms])
+    return F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, form))
+                        for form, shape in map(DATE_FORMS.get, forms)])
 
 
 def weekday_num(d: Column | str) -> Column:

@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 from tillwise import SERIES
 from tillwise.functions import date_key, is_weekend, iso_week_label, week_start, weekday_num
 
-# A holiday calendar is one row per date; a dimension this size is broadcast only after its
-# row count has been checked against this bound.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
     """One row per holiday date: its distinct names sorted and joined with `` / ``."""
@@ -28,7 +18,7 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
 
 def with_holidays(df: DataFrame, holidays: DataFrame, date_col: str = "date") -> DataFrame:
     """Add ``is_holiday`` (0/1) and ``holiday_name`` ('' when none) by a left join on date."""
-    cal = bounded_broadcast(holiday_calendar(holidays)).withColumnRenamed("date", "_hdate")
+    cal = holiday_calendar(holidays).withColumnRenamed("date", "_hdate")
     joined = df.join(cal, F.col(date_col) == F.col("_hdate"), "left")
     return (joined.withColumns({
         "is_holiday": F.col("_hdate").isNotNull().cast("int"),
@@ -65,7 +55,7 @@ def long_weekend_flags(sales: DataFrame, holidays: DataFrame, min_run: int = 3)
     days = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi")).alias("date"))
     cal = holiday_calendar(holidays).select("date", F.lit(1).alias("_hol"))
-    flagged = (days.join(F.broadcast(cal), "date", "left")
+    flagged = (days.join(cal, "date", "left")
                .withColumn("is_day_off",
                            ((F.weekday("date") >= 5) | F.col("_hol").isNotNull()).cast("int")))
     off = flagged.where(F.col("is_day_off") == 1)

@@ -62,20 +62,34 @@ def seasonal_mean_forecast(feat: DataFrame, label: str = "revenue") -> DataFrame
     return out.withColumn("bl_forecast", fc).drop("_cell_sum", "_cell_n", "_all_sum", "_all_n")
 
 
+def earlier_means(feat: DataFrame, label: str = "revenue") -> DataFrame:
+    """Per (series, week_idx) with rows in earlier weeks: ``earlier_mean``, their mean label."""
+    weeks = (feat.groupBy(*SERIES, "week_idx")
+             .agg(F.sum(label).alias("_sy"), F.count(F.lit(1)).alias("_n")))
+    w = _earlier(list(SERIES))
+    return weeks.select(*SERIES, "week_idx", (F.sum("_sy").over(w) / F.sum("_n").over(w)).alias("earlier_mean")) \
+        .where(F.col("earlier_mean").isNotNull())
+
+
 def _pairs(p: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(p) for j in range(i, p)]
 
 
 def training_moments(feat: DataFrame, features=FEATURES4, label: str = "revenue") -> DataFrame:
     """Per (series, week_idx): n, Σx, Σxxᵀ (upper triangle), Σy and Σxy over the series'
-    rows in weeks ranked below it. Feature sums are exact whole numbers."""
-    x = [F.col(f).cast("long") for f in features]
+    rows in weeks ranked below it. Feature sums are exact whole numbers. A row with a null
+    feature, such as one without an hour, enters none of them."""
+    whole = F.lit(True)
+    for f in features:
+        whole = whole & F.col(f).isNotNull()
+    x = [F.when(whole, F.col(f).cast("long")).otherwise(0) for f in features]
+    y = F.when(whole, F.col(label)).otherwise(0)
     p = len(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.count_if(whole).alias("n")]
     aggs += [F.sum(x[i]).alias(f"sx{i}") for i in range(p)]
     aggs += [F.sum(x[i] * x[j]).alias(f"sxx{i}_{j}") for i, j in _pairs(p)]
-    aggs += [F.sum(label).alias("sy")]
-    aggs += [F.sum(x[i] * F.col(label)).alias(f"sxy{i}") for i in range(p)]
+    aggs += [F.sum(y).alias("sy")]
+    aggs += [F.sum(x[i] * y).alias(f"sxy{i}") for i in range(p)]
     weekly = feat.groupBy(*SERIES, "week_idx").agg(*aggs)
     names = [c for c in weekly.columns if c not in (*SERIES, "week_idx")]
     w = _earlier(list(SERIES))
@@ -126,14 +140,16 @@ def linear_coefficients(moments: DataFrame, p: int = len(FEATURES4)) -> DataFram
 
 def linear_forecast(feat: DataFrame, features=FEATURES4, label: str = "revenue") -> DataFrame:
     """Rows of ``feat`` whose week has earlier weeks, with ``lr_forecast`` from the fit on
-    those earlier weeks (unrounded, may be negative)."""
+    those earlier weeks (unrounded, may be negative). A row with a null feature takes the mean
+    label of the earlier weeks."""
     coef = linear_coefficients(training_moments(feat, features, label), len(features))
     pred = F.col("b0")
     for i, f in enumerate(features):
         pred = pred + F.col(f"b{i + 1}") * F.col(f)
-    return (feat.join(coef, [*SERIES, "week_idx"], "inner")
-            .withColumn("lr_forecast", pred)
-            .drop(*[f"b{i}" for i in range(len(features) + 1)]))
+    return (feat.join(earlier_means(feat, label), [*SERIES, "week_idx"])
+            .join(coef, [*SERIES, "week_idx"], "left")
+            .withColumn("lr_forecast", F.coalesce(pred, "earlier_mean"))
+            .drop("earlier_mean", *[f"b{i}" for i in range(len(features) + 1)]))
 
 
 def ape(actual: str, forecast: str) -> F.Column:

@@ -61,8 +61,8 @@ def adjusted_targets(targets: DataFrame, actuals: DataFrame, notes: DataFrame,
     days = shop_days(actuals)
     overall = days.groupBy("shop_code").agg(F.avg("revenue").alias("_all"))
     hol = holiday_dates.select(F.col("date")).distinct().withColumn("is_holiday", F.lit(1))
-    days_h = days.join(F.broadcast(hol), "date", "left").fillna({"is_holiday": 0})
-    hol_factor = _factor_table(days_h, "is_holiday", overall)
+    days_h = days.join(hol, "date", "left").fillna({"is_holiday": 0})
+    hol_factor = _factor_table(days_h, "is_holiday", overall).where(F.col("is_holiday") == 1)
     weather = note_weather(notes)
     w_factor = _factor_table(days.join(weather, ["shop_code", "date"], "inner"),
                              "weather_key", overall)
@@ -71,7 +71,7 @@ def adjusted_targets(targets: DataFrame, actuals: DataFrame, notes: DataFrame,
                    .agg(F.avg("weather_key_factor").alias("weather_factor"),
                         F.array_join(F.array_sort(F.collect_set("weather_key")), " / ")
                         .alias("weather")))
-    t = (targets.join(F.broadcast(hol), "date", "left").fillna({"is_holiday": 0})
+    t = (targets.join(hol, "date", "left").fillna({"is_holiday": 0})
          .join(hol_factor, ["shop_code", "is_holiday"], "left")
          .join(day_weather, ["shop_code", "date"], "left"))
     hf = F.coalesce("is_holiday_factor", F.lit(1.0))

@@ -19,7 +19,8 @@ from tillwise.operators.calendar import with_holidays
 from tillwise.operators.ranking import rank_by_key_then_id
 from tillwise.operators.summaries import attainment_band, weekly_totals
 
-HEATMAP_SLOTS = tuple(f"{h:02d}:00" for h in range(10, 23))
+# First and last slot of the heat map, compared as text.
+HEATMAP_SLOTS = ("10:00", "22:00")
 
 
 def week_kpis(daily: DataFrame) -> DataFrame:
@@ -57,13 +58,13 @@ def week_over_week(weekly: DataFrame, value: str = "revenue") -> DataFrame:
 
 
 def slot_heatmap(sales: DataFrame, slots=HEATMAP_SLOTS) -> DataFrame:
-    """Per series and week: truncated cups for every (slot, day) of the week's slots in
-    ``slots`` and the week's sales dates, zero where nothing was keyed.
+    """Per series and week: truncated cups for every (slot, day) of the week's slots from
+    the first to the last of ``slots`` and the week's sales dates, zero where nothing was keyed.
 
-    The grid pairs slots and days within one series-week; both sides are bounded (at most
-    ``len(slots)`` slots and 7 days), so the product per week is at most 91 cells."""
+    The grid pairs slots and days within one series-week: the slot texts of a week and at
+    most 7 days."""
     s = sales.withColumn("week_start", week_start("date"))
-    cells = (s.where(F.col("time").isin(*slots))
+    cells = (s.where(F.col("time").between(*slots))
              .groupBy(*SERIES, "week_start", "time", "date")
              .agg(F.sum(truncate_long("cups")).alias("cups")))
     week_slots = cells.select(*SERIES, "week_start", "time").distinct()

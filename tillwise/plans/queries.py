@@ -45,9 +45,14 @@ def load_sales(spark: SparkSession, folder: str) -> DataFrame:
 
     The clean table is written once per version of the raw files to the shared tables
     folder and read back from there, so jobs share one ingest, and their scans read many
-    evenly sized files instead of re-parsing the raw text in every branch of a plan."""
-    return store.derived_table(spark, [_path(folder, "slot_entries")], "sales",
-                               lambda: ing.ingest_sales(read_slot_entries(spark, folder)))
+    evenly sized files instead of re-parsing the raw text in every branch of a plan. A session
+    without a shared folder gets the ingest itself, and nothing is stored."""
+    def clean() -> DataFrame:
+        return ing.ingest_sales(read_slot_entries(spark, folder))
+
+    if not store.has_tables_root(spark):
+        return clean()
+    return store.derived_table(spark, [_path(folder, "slot_entries")], "sales", clean)
 
 
 def _targets(spark: SparkSession, folder: str, as_of: str = AS_OF,
@@ -153,11 +158,22 @@ def upsert_targets(spark: SparkSession, folder: str) -> DataFrame:
     return tg.upsert_targets(tg.scan_targets(read_stored_targets(spark, folder)))
 
 
-def refresh_targets(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+def _kept_targets(spark: SparkSession, folder: str, previous: str | None) -> DataFrame:
+    """The targets to merge into: the table written at ``previous``, else the stored sheet."""
+    if previous is None:
+        return tg.scan_targets(read_stored_targets(spark, folder))
+    return spark.read.parquet(previous).withColumn("row_no", F.lit(0).cast("long"))
+
+
+def refresh_targets(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                    previous: str | None = None) -> DataFrame:
     """Compute this run's slot targets, upsert them into the stored targets and write the
-    merged table as a new version, so a failed run leaves the old one intact."""
+    merged table as a new version, so a failed run leaves the old one intact.
+
+    ``previous`` names a ``targets`` version that an earlier run wrote; this run then builds on
+    it. Without it the run starts from the stored sheet."""
     new = _targets(spark, folder, as_of)
-    merged = tg.merge_targets(new, tg.scan_targets(read_stored_targets(spark, folder)))
+    merged = tg.merge_targets(new, _kept_targets(spark, folder, previous))
     path = store.replace_table(merged, f"{store.tables_root(spark)}/targets")
     return spark.read.parquet(path)
 
@@ -406,7 +422,7 @@ def forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     feat = _ranked_features(spark, folder)
     f4 = list(feats.FEATURES4)
     cells = trees.forest_holdout(_units(feat, f4), f4)
-    return (trees.attach(fc.last_fold(feat), cells, f4)
+    return (trees.attach(fc.last_fold(feat), cells, f4, feat)
             .select("entry_id", *SERIES, F.col("revenue").alias("actual"),
                     F.col("rf_forecast").alias("forecast")))
 
@@ -415,7 +431,7 @@ def segmented_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     feat = _ranked_features(spark, folder)
     f5 = list(feats.FEATURES5)
     cells = trees.segmented_forest_holdout(_units(feat, f5), f5)
-    return (trees.attach(fc.last_fold(feat), cells, f5)
+    return (trees.attach(fc.last_fold(feat), cells, f5, feat)
             .select("entry_id", *SERIES, F.col("is_weekend").alias("segment"),
                     F.col("revenue").alias("actual"), F.col("rf_forecast").alias("forecast")))
 
@@ -426,15 +442,16 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per series: holdout MAPE of the baseline, linear, forest and segmented forests, both
-    forests' gains over the baseline, the best score and the forest's top feature."""
+    forests' gains over the baseline, the best score, and the importance of every feature in
+    the overall forest. Linear model and forests see the same five features."""
     feat = _ranked_features(spark, folder)
-    f4, f5 = list(feats.FEATURES4), list(feats.FEATURES5)
+    f5 = list(feats.FEATURES5)
     test = fc.last_fold(feat)
     bl = fc.seasonal_mean_forecast(feat).join(test.select("entry_id"), "entry_id", "left_semi")
-    lr = fc.linear_forecast(feat).select("entry_id", "lr_forecast")
-    rf = trees.attach(test, trees.forest_holdout(_units(feat, f4), f4), f4) \
+    lr = fc.linear_forecast(feat, f5).select("entry_id", "lr_forecast")
+    rf = trees.attach(test, trees.forest_holdout(_units(feat, f5), f5), f5, feat) \
         .select("entry_id", "rf_forecast")
-    seg = trees.attach(test, trees.segmented_forest_holdout(_units(feat, f5), f5), f5) \
+    seg = trees.attach(test, trees.segmented_forest_holdout(_units(feat, f5), f5), f5, feat) \
         .select("entry_id", F.col("rf_forecast").alias("seg_forecast"))
     rows = bl.join(lr, "entry_id", "inner").join(rf, "entry_id", "inner") \
         .join(seg, "entry_id", "inner")
@@ -444,9 +461,12 @@ def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         fc.mape("revenue", "lr_forecast").alias("lr_mape"),
         fc.mape("revenue", "rf_forecast").alias("rf_mape"),
         fc.mape("revenue", "seg_forecast").alias("rf_split_mape"))
-    top = (trees.forest_importance(_units(feat, f5), f5).where(F.col("rank") == 1)
-           .select(*SERIES, F.col("feature").alias("top_feature"),
-                   F.col("importance").alias("top_importance")))
+    # The same rows, features and seed as the scored forest, and so the same trees.
+    top = (trees.forest_importance(_units(feat, f5), f5).groupBy(*SERIES)
+           .agg(F.min_by("feature", "rank").alias("top_feature"),
+                F.max("importance").alias("top_importance"),
+                *[F.max(F.when(F.col("feature") == f, F.col("importance"))).alias(f"importance_{f}")
+                  for f in f5]))
     best = F.least("baseline_mape", "lr_mape", "rf_mape", "rf_split_mape")
     return (scores.join(top, list(SERIES), "left")
             .withColumns({
@@ -481,7 +501,7 @@ def attainment_vs_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def _forest_folds(feat: DataFrame) -> DataFrame:
     f4 = list(feats.FEATURES4)
     cells = trees.forest_walk_forward(_units(feat, f4), f4)
-    return trees.attach(feat.where(F.col("week_idx") >= 2), cells, f4)
+    return trees.attach(feat.where(F.col("week_idx") >= 2), cells, f4, feat)
 
 
 def walk_forward_forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,7 +517,7 @@ def boosted_tree_forecast(spark: SparkSession, folder: str) -> DataFrame:
     feat = _ranked_features(spark, folder)
     f4 = list(feats.FEATURES4)
     gbt = trees.attach(feat.where(F.col("week_idx") >= 2),
-                       trees.boosted_walk_forward(_units(feat, f4), f4), f4) \
+                       trees.boosted_walk_forward(_units(feat, f4), f4), f4, feat) \
         .select("entry_id", "gbt_forecast")
     base = fc.walk_forward_predictions(feat)
     rf = _forest_folds(feat).select("entry_id", "rf_forecast")
@@ -565,12 +585,16 @@ def export_tables_csv(spark: SparkSession, folder: str, as_of: str = AS_OF) -> D
 
 
 def stream_daily_actuals(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the streamed daily actuals up to date with every landed row and return them."""
-    table = daily_stream.run_daily_actuals(spark, folder.rstrip("/"), "slot_entries*.parquet")
+    """Bring the streamed daily actuals up to date with every landed row and return them.
+
+    The braces make the path a pattern, which the stream reads alike whether the table is one
+    file or a folder of part files."""
+    table = daily_stream.run_daily_actuals(spark, f"{folder.rstrip('/')}/{{slot_entries}}.parquet")
     return daily_stream.read_daily_actuals(spark, table)
 
 
-def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                       previous_targets: str | None = None) -> DataFrame:
     """One run from raw rows to the stored tables: clean sales and quarantine, this run's
     targets and their merge into the stored sheet, daily and weekly summaries, model features,
     walk-forward forecast rows and the packed forecast report. Steps run in order and the
@@ -578,7 +602,8 @@ def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
     written. Later steps read the written sales and feature tables, which also cuts the
     lineage: every model and fold reads the stored features instead of re-deriving them.
 
-    Returns one row per written table with its path and row count."""
+    ``previous_targets`` is the path of an earlier run's ``targets``, to build on instead of
+    the stored sheet. Returns one row per written table with its path and row count."""
     root = store.tables_root(spark)
     raw = read_slot_entries(spark, folder)
     written: list[tuple[str, str]] = []
@@ -591,8 +616,7 @@ def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
     put("sales_quarantine", ing.quarantine(raw))
     sales = put("sales", ing.ingest_sales(raw), require_rows="slot_entries")
     new_targets = put("run_targets", tg.slot_targets(sales, tg.target_calendar(sales, as_of)))
-    put("targets", tg.merge_targets(
-        new_targets, tg.scan_targets(read_stored_targets(spark, folder))))
+    put("targets", tg.merge_targets(new_targets, _kept_targets(spark, folder, previous_targets)))
     put("daily_summary", summ.daily_summary(sales, new_targets))
     put("weekly_summary", summ.weekly_summary(sales))
     feat = put("forecast_features",
@@ -605,5 +629,5 @@ def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
 
 def daily_summary(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Per series and sales date, actual cups and revenue against the day's target, with
-    attainment; computed without storing anything."""
+    attainment. Only the shared clean sales table is stored, where a shared folder is set."""
     return _daily_summary(spark, folder, as_of)

@@ -14,11 +14,9 @@ folder under the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import time
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +38,12 @@ def tables_root(spark: SparkSession) -> str:
     return f"{ckpt.rstrip('/')}/tillwise"
 
 
+def has_tables_root(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder for stored tables."""
+    return bool(spark.conf.get("tillwise.tables.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext._jsc.sc().getCheckpointDir().isDefined())
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -143,23 +147,15 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:20]
 
 
-@functools.cache
-def code_digest() -> str:
-    """A digest of this library's source, so derived tables are rebuilt after any change to
-    the code that derives them."""
-    root = Path(__file__).resolve().parents[1]
-    h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
-        h.update(f.relative_to(root).as_posix().encode("utf-8"))
-        h.update(f.read_bytes())
-    return h.hexdigest()[:12]
+# Part of the key of every derived table: raise it whenever the code that derives one changes.
+DERIVED_VERSION = 2
 
 
 def derived_table(spark: SparkSession, sources: list[str], name: str, build) -> DataFrame:
     """The table ``build()`` derives from the files at ``sources``, written once per version
     of those files and of this library under the shared tables folder, and read back by every
     later job."""
-    key = f"{code_digest()}-{input_fingerprint(spark, sources)}"
+    key = f"{DERIVED_VERSION}-{input_fingerprint(spark, sources)}"
     table_dir = f"{tables_root(spark)}/derived/{name}-{key}"
     path = current_version(spark, table_dir)
     if path is None:

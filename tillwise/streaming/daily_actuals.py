@@ -6,7 +6,8 @@ Two Structured Streaming queries read the landing folder of raw rows:
   arriving in a later batch is still recognised), parses the rows as the batch ingest does and
   keeps one running aggregate per (series, date) in the state store. Each micro-batch emits
   the days it changed (update mode) and upserts them into the daily table.
-* ``quarantine``: the same de-duplication, keeping the rows whose date cannot be parsed.
+* ``quarantine``: rows whose date cannot be parsed, de-duplicated the same way after the
+  filter, so that its state holds only such rows.
 
 No watermark is set because rows may land any number of days late; the de-duplication state
 therefore grows with the number of distinct entries and belongs in a large state store (for
@@ -42,10 +43,11 @@ def _paths(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
 
 def _source(spark: SparkSession, source: str, pattern: str,
             files_per_batch: int | None) -> DataFrame:
+    """Landed rows, re-deliveries included."""
     reader = spark.readStream.schema(SLOT_ENTRIES).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source).dropDuplicates(["entry_id"])
+    return reader.parquet(source)
 
 
 def run_daily_actuals(spark: SparkSession, source: str, pattern: str = "*.parquet",
@@ -55,7 +57,7 @@ def run_daily_actuals(spark: SparkSession, source: str, pattern: str = "*.parque
     arrived since the last run."""
     table, checkpoint = _paths(spark, f"{source}/{pattern}", name)
     qtable, qcheckpoint = _paths(spark, f"{source}/{pattern}", f"{name}_quarantine")
-    entries = _source(spark, source, pattern, files_per_batch)
+    entries = _source(spark, source, pattern, files_per_batch).dropDuplicates(["entry_id"])
     sales = ingest_rows(entries)
     daily = (sales.groupBy(*SERIES, "date")
              .agg(F.sum(F.col("cups").try_cast("long")).alias("actual_cups"),
@@ -69,6 +71,7 @@ def run_daily_actuals(spark: SparkSession, source: str, pattern: str = "*.parque
     bad = (_source(spark, source, pattern, files_per_batch)
            .where(F.col("Date").isNotNull() & parse_mixed_date("Date").isNull()
                   & (strip_ws("Date") != ""))
+           .dropDuplicates(["entry_id"])
            .select(*RAW_COLUMNS, F.lit("unparseable_date").alias("reason")))
 
     def quarantine(batch: DataFrame, epoch_id: int) -> None:
