@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import host_quality, mixing, near_duplicates, packing, personal_data, secret_scan, token_files
+from tillwise.llm import host_quality, mixing, near_duplicates, nearest, packing, personal_data, secret_scan, token_files
 from tillwise.llm.piece_counts import piece_count
 from tillwise.llm.spans import joined
 
@@ -24,6 +24,7 @@ TABLE_END_ID = 2
 SEQUENCE_END_ID = 1
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
+NEIGHBOURS = 20
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +103,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] != "entropy")
     return found.select("doc_id", *[_count_of("secrets", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
                         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors with the largest inner product with every twentieth vector."""
+    return nearest.top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0, NEIGHBOURS)
