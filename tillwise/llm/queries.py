@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import host_quality, mixing, near_duplicates, nearest, packing, personal_data, secret_scan, token_files
+from tillwise.llm import host_quality, mixing, near_duplicates, nearest, packing, personal_data, repeats, secret_scan, token_files
 from tillwise.llm.piece_counts import piece_count
 from tillwise.llm.spans import joined
 
@@ -108,3 +108,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The vectors with the largest inner product with every twentieth vector."""
     return nearest.top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0, NEIGHBOURS)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands earlier in the corpus, and the checksum of the rest."""
+    return repeats.remove_repeats(_documents(spark, folder)).drop("kept")
