@@ -71,14 +71,38 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "gram": np.concatenate([gram for _, gram in found])})
 
 
+def _reach(at: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """For each anchor, how far back windows may start: behind the nearest smaller anchor before
+    it, or as far as they still contain the anchor."""
+    first = at - (LENGTH - GRAM)
+    open_, step = np.arange(len(at)), 1
+    while True:
+        open_ = open_[open_ >= step]
+        open_ = open_[at[open_ - step] >= first[open_]]
+        if not len(open_):
+            return first
+        smaller = grams[open_ - step] < grams[open_]
+        first[open_[smaller]] = at[open_[smaller] - step] + 1
+        open_, step = open_[~smaller], step + 1
+
+
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each anchor that the corpus has twice, the text of the windows whose anchor it is."""
+    powers = _powers(1 << 16)
     for batch in batches:
         for row in batch.itertuples():
-            at = np.array([a["at"] for a in row.anchors], np.int64)
-            starts = np.maximum(at - (LENGTH - GRAM), 0)
+            size = len(row.data)
+            if size > len(powers[0]):
+                powers = _powers(size)
+            at, signed = anchors(np.frombuffer(row.data, np.uint8), powers)
+            grams = signed.view(np.uint64)
+            starts = np.maximum(_reach(at, grams), 0)
+            # The same from behind: positions count from the end of the text.
+            ends = np.minimum(size - GRAM - _reach((size - GRAM - at)[::-1], grams[::-1])[::-1] + GRAM, size)
+            twice = np.isin(at, np.array([row.anchors], np.int64))
             yield pd.DataFrame({
-                "gram": [a["gram"] for a in row.anchors], "doc": row.doc, "key": row.key, "start": starts,
-                "around": [row.data[s:a + LENGTH] for s, a in zip(starts.tolist(), at.tolist(), strict=True)]})
+                "gram": signed[twice], "doc": row.doc, "key": row.key, "start": starts[twice],
+                "around": [row.data[a:b] for a, b in zip(starts[twice].tolist(), ends[twice].tolist(), strict=True)]})
 
 
 def _merge(group: pd.DataFrame) -> pd.DataFrame:
@@ -153,7 +177,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     texts = rows.where(F.length("data") >= LENGTH).select(*own, "data").join(copies, own, "left_anti")
     found = stored(texts.mapInPandas(_find_anchors, "doc long, key long, at long, gram long"), "anchors").distinct()
     twice = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    repeated = found.join(twice, "gram").groupBy(*own).agg(F.collect_list(F.struct("at", "gram")).alias("anchors"))
+    repeated = found.join(twice, "gram").groupBy(*own).agg(F.collect_list("at").alias("anchors"))
     around = stored(texts.dropDuplicates(own).join(repeated, own).mapInPandas(
         _surroundings, "gram long, doc long, key long, start long, around binary"), "surroundings")
 

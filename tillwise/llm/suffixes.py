@@ -48,19 +48,20 @@ def equal_prefixes(shards: list[Shard], length: int) -> tuple[np.ndarray, np.nda
     the order of the interleaving: that is the order by one more symbol. A block splits in the
     round in which its common prefix ends. Terminators are all different and stay in place."""
     before = np.concatenate([s.before for s in shards])
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s.before) for s in shards])
-    terminators = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s.starts) for s in shards])
-    block = np.zeros(len(before), np.int64)
-    n_ends = len(terminators)
+    n_ends = sum(len(s.starts) for s in shards)
+    # The interleaving names the shard of each suffix; within a shard the order never changes.
+    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.before) for s in shards])
+    terminators = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.starts) for s in shards])
+    block = np.zeros(len(before), np.int32)
     for _ in range(length):
         symbols = np.empty_like(before)
         symbols[np.argsort(source, kind="stable")] = before
         order = np.argsort(symbols, kind="stable")
         source, block, symbols = source[order], block[order], symbols[order]
         source[:n_ends] = terminators
-        new = np.ones(len(block), np.int64)
+        new = np.ones(len(block), np.int32)
         new[n_ends + 1:] = (block[n_ends + 1:] != block[n_ends:-1]) | (symbols[n_ends + 1:] != symbols[n_ends:-1])
-        block = np.cumsum(new)
+        block = np.cumsum(new, dtype=np.int32)
     places = np.empty(len(before), np.int64)
     places[np.argsort(source, kind="stable")] = np.concatenate([s.suffixes for s in shards])
     return source, places, block
