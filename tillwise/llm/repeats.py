@@ -20,9 +20,10 @@ from tillwise.llm.suffixes import repeated_windows
 from tillwise.llm.tables import stored
 
 LENGTH = 100
-GRAM = 20
+# Longer grams repeat less often by chance, but leave more anchors.
+GRAM = 40
 # Bytes of surroundings whose suffixes a task merges at a time; it never cuts an anchor's group.
-MERGE_BYTES = 1 << 22
+MERGE_BYTES = 1 << 19
 # Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -175,15 +176,18 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                     .select("doc", "key").distinct(), "later-copies")
     own = ["doc", "key"]
     texts = rows.where(F.length("data") >= LENGTH).select(*own, "data").join(copies, own, "left_anti")
-    found = stored(texts.mapInPandas(_find_anchors, "doc long, key long, at long, gram long"), "anchors").distinct()
-    twice = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    repeated = found.join(twice, "gram").groupBy(*own).agg(F.collect_list("at").alias("anchors"))
-    around = stored(texts.dropDuplicates(own).join(repeated, own).mapInPandas(
-        _surroundings, "gram long, doc long, key long, start long, around binary"), "surroundings")
+    found = stored(texts.mapInPandas(_find_anchors, "doc long, key long, at long, gram long"), "anchors")
+    # Rows repeated in full are one place.
+    at = F.xxhash64(*own, "at")
+    twice = found.groupBy("gram").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a != b").select("gram")
+    repeated = found.join(twice, "gram").groupBy(*own).agg(F.collect_set("at").alias("anchors"))
+    around = texts.dropDuplicates(own).join(repeated, own).mapInPandas(
+        _surroundings, "gram long, doc long, key long, start long, around binary")
 
     # Of equal surroundings the first go on; all others are repeated from end to end.
     same = ["gram", "h1", "h2"]
-    hashed = around.withColumns({"h1": F.xxhash64("around"), "h2": F.xxhash64(F.lit(1), "around")})
+    hashed = stored(around.withColumns({"h1": F.xxhash64("around"), "h2": F.xxhash64(F.lit(1), "around")}),
+                    "surroundings")
     place = F.struct("doc", "key", "start")
     least = stored(hashed.groupBy(*same).agg(F.min(place).alias("first")), "first-surroundings")
     compared = hashed.join(least, same)

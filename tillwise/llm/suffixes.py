@@ -1,70 +1,83 @@
-"""Suffix order of many short strings by merging Burrows-Wheeler transforms of shards."""
+"""Order of all windows in many short strings by merging Burrows-Wheeler transforms of shards.
+
+The strings of a shard stand one after the other in a ring, without marks between them: a
+window that runs into the next string is left out in the end."""
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 
 from tillwise.functions.shipping import ship_with_job
 
-END = 0  # each string's terminator; byte b is the symbol b + 1
-SHARD_BYTES = 1 << 19
-
-
-class Shard:
-    """The Burrows-Wheeler transform of some strings, and where each of its suffixes stands."""
-
-    def __init__(self, strings: list[bytes]):
-        lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
-        ends = np.cumsum(lengths) - 1
-        text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint16) + 1
-        text[ends] = END
-        self.starts = ends - lengths + 1
-        # Terminators are told apart by the order of their strings; ranks double their reach.
-        rank = text.astype(np.int64) + len(strings)
-        rank[ends] = np.arange(len(strings))
-        reach, n = 1, len(text)
-        while True:
-            key = rank * (n + 600)
-            key[:-reach] += rank[reach:] + 1
-            order = np.argsort(key, kind="stable")
-            ranked = key[order]
-            rank[order] = np.concatenate(([0], np.cumsum(ranked[1:] != ranked[:-1])))
-            if rank[order[-1]] == n - 1:
-                break
-            reach *= 2
-        before = text[order - 1]
-        before[np.isin(order, self.starts)] = END
-        self.suffixes, self.before = order, before
-
-
-def equal_prefixes(shards: list[Shard], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge the suffixes of all shards as far as their first ``length`` symbols order them.
-
-    Returns for each suffix in merged order its shard, its place in the shard's text, and the
-    number of its block: the suffixes whose first ``length`` symbols are the same.
+SHARD_BYTES = 1 << 17
+MOST_SHARDS = 256
+
+
+def sorted_suffixes(text: np.ndarray, length: int) -> np.ndarray:
+    """The places of a ring of bytes, ordered by the ``length`` bytes or more behind each."""
+    key, reach = text.astype(np.int64), 1
+    for reach in range(2, 8):
+        key = key << 8 | np.roll(text, 1 - reach)
+    while True:
+        order = np.argsort(key)
+        if reach >= length:
+            return order
+        ranked = key[order]
+        rank = np.zeros(len(text), np.int64)
+        rank[order[1:]] = np.cumsum(ranked[1:] != ranked[:-1])
+        key = rank * len(text) + np.roll(rank, -reach)
+        reach *= 2
+
+
+def _words_before(text: np.ndarray, width: int) -> np.ndarray:
+    """For each place in a ring of bytes, the ``width`` bytes before it as a number."""
+    word = np.zeros(len(text), np.int64)
+    for back in range(width, 0, -1):
+        word = word << 8 | np.roll(text, back)
+    return word
+
+
+def equal_prefixes(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the suffixes of all shards as far as their first ``length`` bytes order them.
+
+    Returns for each suffix in merged order its place in the texts, counted through, and the
+    number of its block: the suffixes whose first ``length`` bytes are the same.
 
     The merge never compares suffixes. It holds an interleaving of the shards, at first one
-    after the other. Each round deals the suffixes into buckets by the symbol before them, in
-    the order of the interleaving: that is the order by one more symbol. A block splits in the
-    round in which its common prefix ends. Terminators are all different and stay in place."""
-    before = np.concatenate([s.before for s in shards])
-    n_ends = sum(len(s.starts) for s in shards)
+    after the other. Each round deals the suffixes into buckets by the word before them, in
+    the order of the interleaving: that is the order by one more word. A block splits in the
+    round in which its common prefix ends."""
+    orders = [sorted_suffixes(t, length) for t in texts]
     # The interleaving names the shard of each suffix; within a shard the order never changes.
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.before) for s in shards])
-    terminators = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.starts) for s in shards])
-    block = np.zeros(len(before), np.int32)
-    for _ in range(length):
-        symbols = np.empty_like(before)
-        symbols[np.argsort(source, kind="stable")] = before
-        order = np.argsort(symbols, kind="stable")
-        source, block, symbols = source[order], block[order], symbols[order]
-        source[:n_ends] = terminators
-        new = np.ones(len(block), np.int32)
-        new[n_ends + 1:] = (block[n_ends + 1:] != block[n_ends:-1]) | (symbols[n_ends + 1:] != symbols[n_ends:-1])
+    source = np.repeat(np.arange(len(texts), dtype=np.uint8), list(map(len, texts)))
+    block = np.zeros(len(source), np.int32)
+    new = np.zeros(len(source), bool)
+    # A word and a rank in the interleaving are sorted together as one number of 63 bits.
+    rank = np.arange(len(source))
+    rank_bits = len(source).bit_length()
+    widest = (63 - rank_bits) // 8
+    width = 0
+    for done in range(0, length, widest):
+        if width != min(widest, length - done):
+            width = min(widest, length - done)
+            transforms = np.concatenate([_words_before(t, width)[o] for t, o in zip(texts, orders, strict=True)])
+            transforms <<= rank_bits
+        keys = np.empty_like(transforms)
+        keys[np.argsort(source, kind="stable")] = transforms
+        keys |= rank
+        keys.sort()
+        order = keys & ((1 << rank_bits) - 1)
+        keys >>= rank_bits
+        source, block = source[order], block[order]
+        new[1:] = (block[1:] != block[:-1]) | (keys[1:] != keys[:-1])
         block = np.cumsum(new, dtype=np.int32)
-    places = np.empty(len(before), np.int64)
-    places[np.argsort(source, kind="stable")] = np.concatenate([s.suffixes for s in shards])
-    return source, places, block
+    places = np.empty(len(source), np.int64)
+    firsts = accumulate(map(len, texts[:-1]), initial=0)
+    places[np.argsort(source, kind="stable")] = np.concatenate(
+        [first + order for first, order in zip(firsts, orders, strict=True)])
+    return places, block
 
 
 def repeated_windows(strings: list[bytes], places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,24 +85,23 @@ def repeated_windows(strings: list[bytes], places: np.ndarray, length: int) -> t
 
     ``places`` has a number for the start of each string; a window's place is that number plus
     its offset, and places of different strings may overlap where their texts do."""
-    shards, firsts, at, size = [], [], 0, 0
-    for i, s in enumerate(strings):
-        size += len(s) + 1
-        if size > SHARD_BYTES or i == len(strings) - 1:
-            shards.append(Shard(strings[at:i + 1]))
-            firsts.append(at)
-            at, size = i + 1, 0
-    source, suffix, block = equal_prefixes(shards, length)
-    string = np.empty(len(source), np.int64)
-    offset = np.empty(len(source), np.int64)
-    for n, (shard, first) in enumerate(zip(shards, firsts, strict=True)):
-        own = source == n
-        local = np.searchsorted(shard.starts, suffix[own], side="right") - 1
-        string[own], offset[own] = first + local, suffix[own] - shard.starts[local]
-    place = places[string] + offset
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+    ends = np.cumsum(sizes)
+    shard_bytes = max(SHARD_BYTES, 2 * int(ends[-1]) // MOST_SHARDS)
+    cuts = np.flatnonzero(np.diff(ends // shard_bytes)) + 1
+    shards = [b"".join(strings[a:b]) for a, b in zip([0, *cuts], [*cuts, len(strings)], strict=True)]
+    at, block = equal_prefixes([np.frombuffer(s, np.uint8) for s in shards if s], length)
+
+    string = np.repeat(np.arange(len(strings)), sizes)
+    offset = np.arange(len(string)) - (ends - sizes)[string]
+    inside = (offset + length <= sizes[string])[at]
+    at, block = at[inside], block[inside]
+    if not len(at):
+        return at, at
+    place = (places[string] + offset)[at]
     starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
     least = np.repeat(np.minimum.reduceat(place, starts), np.diff(np.append(starts, len(block))))
-    again = np.flatnonzero(place > least)
+    again = at[place > least]
     return string[again], offset[again]
 
 
