@@ -91,24 +91,41 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each anchor that the corpus has twice, the text of the windows whose anchor it is."""
     powers = _powers(1 << 16)
     for batch in batches:
-        for row in batch.itertuples():
-            size = len(row.data)
-            if size > len(powers[0]):
-                powers = _powers(size)
-            at, signed = anchors(np.frombuffer(row.data, np.uint8), powers)
-            grams = signed.view(np.uint64)
-            starts = np.maximum(_reach(at, grams), 0)
-            # The same from behind: positions count from the end of the text.
-            ends = np.minimum(size - GRAM - _reach((size - GRAM - at)[::-1], grams[::-1])[::-1] + GRAM, size)
-            twice = np.isin(at, np.array([row.anchors], np.int64))
-            yield pd.DataFrame({
-                "gram": signed[twice], "doc": row.doc, "key": row.key, "start": starts[twice],
-                "around": [row.data[a:b] for a, b in zip(starts[twice].tolist(), ends[twice].tolist(), strict=True)]})
+        for _, part in batch.groupby(np.arange(len(batch)) // 500):
+            found, around = [], []
+            for data, repeated in zip(part["data"], part["anchors"], strict=True):
+                size = len(data)
+                if size > len(powers[0]):
+                    powers = _powers(size)
+                at, signed = anchors(np.frombuffer(data, np.uint8), powers)
+                grams = signed.view(np.uint64)
+                starts = np.maximum(_reach(at, grams), 0)
+                # The same from behind: positions count from the end of the text.
+                ends = np.minimum(size - _reach((size - GRAM - at)[::-1], grams[::-1])[::-1], size)
+                twice = np.isin(at, np.asarray(repeated, np.int64))
+                found.append((signed[twice], starts[twice], at[twice]))
+                around += [data[a:b] for a, b in zip(starts[twice].tolist(), ends[twice].tolist(), strict=True)]
+            grams, starts, at = map(np.concatenate, zip(*found, strict=True))
+            counts = [len(f[0]) for f in found]
+            yield pd.DataFrame({"gram": grams, "doc": part["doc"].to_numpy().repeat(counts),
+                                "key": part["key"].to_numpy().repeat(counts), "start": starts,
+                                "anchor": at - starts, "around": around})
+
+
+def _may_repeat(group: pd.DataFrame) -> pd.Series:
+    """Whether surroundings can share a window with others. A shared window reaches at least
+    half of what it has beside the anchor to the same side of it in both."""
+    half = (LENGTH - GRAM) // 2
+    texts = list(zip(group["around"], group["anchor"].tolist(), strict=True))
+    left = pd.Series([s[a - half:a + GRAM] if a >= half else None for s, a in texts], group.index, object)
+    right = pd.Series([s[a:a + GRAM + half] if len(s) >= a + GRAM + half else None for s, a in texts],
+                      group.index, object)
+    return (left.notna() & left.duplicated(keep=False)) | (right.notna() & right.duplicated(keep=False))
 
 
 def _merge(group: pd.DataFrame) -> pd.DataFrame:
     """Spans of the repeated windows in the surroundings of some anchors."""
-    group = group[group.duplicated("gram", keep=False)].reset_index(drop=True)
+    group = group[_may_repeat(group)].reset_index(drop=True)
     if group.empty:
         return pd.DataFrame({"doc": [], "key": [], "first": [], "last": []})
     # Texts are numbered in corpus order; places in them are numbers below 2**32.
@@ -182,7 +199,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     twice = found.groupBy("gram").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a != b").select("gram")
     repeated = found.join(twice, "gram").groupBy(*own).agg(F.collect_set("at").alias("anchors"))
     around = texts.dropDuplicates(own).join(repeated, own).mapInPandas(
-        _surroundings, "gram long, doc long, key long, start long, around binary")
+        _surroundings, "gram long, doc long, key long, start long, anchor long, around binary")
 
     # Of equal surroundings the first go on; all others are repeated from end to end.
     same = ["gram", "h1", "h2"]
@@ -193,7 +210,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     compared = hashed.join(least, same)
     later = compared.where(place != F.col("first")).select(
         *own, F.col("start").alias("first"), (F.col("start") + F.length("around")).alias("last"))
-    merged = (compared.where(place == F.col("first")).select("gram", *own, "start", "around")
+    merged = (compared.where(place == F.col("first")).select("gram", *own, "start", "anchor", "around")
               .repartition("gram").sortWithinPartitions("gram")
               .mapInPandas(_merge_partition, "doc long, key long, first long, last long"))
     spans = stored(later.unionByName(merged).groupBy(*own).agg(
