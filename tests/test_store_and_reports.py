@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import packing
 from tillwise.plans import queries as q
 from tillwise.sources import store
+from tillwise.streaming import daily_actuals
 from tillwise.streaming.daily_actuals import read_daily_actuals, run_daily_actuals
 
 
@@ -128,3 +129,20 @@ def test_stream_restart_gives_batch_result(spark, tmp_path, tables_dir):
     batch = q.daily_actuals(spark, str(tmp_path)).select(
         "shop_code", "counter", "date", "actual_cups", "actual_rev").collect()
     assert [tuple(r) for r in batch] == [g[:5] for g in got]
+
+
+def test_many_small_batches_leave_few_slices_to_read(spark, tmp_path, tables_dir, monkeypatch):
+    monkeypatch.setattr(daily_actuals, "EPOCHS_PER_WHOLE", 2)
+    landing = tmp_path / "slot_entries.parquet"
+    landing.mkdir()
+    for n in range(5):
+        # Made-up sheet rows: one new day per file, and one day that every file adds to.
+        _land([dict(entry_id=2 * n + i, shop_code="S1", counter="K1", Date=f"2026/02/{day:02}", Weekday="",
+                    Week_num="", Time="11:00", order_counts="1", cups="2", revenues="10",
+                    loaded_at=dt.datetime(2026, 3, 1, n)) for i, day in enumerate((1, 10 + n))],
+              landing / f"part-{n}.parquet")
+    table = run_daily_actuals(spark, str(landing), files_per_batch=1)
+    slices = store.live_epoch_paths(spark, table)
+    assert [path.split("/")[-2].split("=")[0] for path in slices] == ["epoch", "whole"]
+    got = {r.date.day: (r.actual_cups, r.actual_rev, r.n_rows) for r in read_daily_actuals(spark, table).collect()}
+    assert got == {1: (10, 50, 5)} | {10 + n: (2, 10, 1) for n in range(5)}

@@ -110,27 +110,33 @@ def read_stored(spark: SparkSession, table_dir: str, fmt: str = "parquet", schem
 
 
 EPOCH_PREFIX = "epoch="
+WHOLE_PREFIX = "whole="
 
 
-def write_epoch(df: DataFrame, table_dir: str, epoch_id: int) -> str:
+def write_epoch(df: DataFrame, table_dir: str, epoch_id: int, whole: bool = False) -> str:
     """Write the rows one streaming micro-batch changed as that epoch's slice of an upsert
-    table. A replayed epoch writes a new version of the same slice, so replays never
-    double count."""
-    return replace_table(df, f"{table_dir.rstrip('/')}/{EPOCH_PREFIX}{epoch_id:020d}")
+    table, or with ``whole`` all rows of the table as of that epoch. A replayed epoch writes a
+    new version of the same slice, so replays never double count."""
+    prefix = WHOLE_PREFIX if whole else EPOCH_PREFIX
+    return replace_table(df, f"{table_dir.rstrip('/')}/{prefix}{epoch_id:020d}")
 
 
 def live_epoch_paths(spark: SparkSession, table_dir: str) -> list[str]:
-    """Live version folders of every epoch slice of an upsert table."""
+    """Live version folders of the slices that make up an upsert table: the newest whole
+    slice, if there is one, and the slice of every epoch after it."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    slices = [name for name in names if name.startswith((EPOCH_PREFIX, WHOLE_PREFIX))]
     paths = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(EPOCH_PREFIX):
-            live = current_version(spark, f"{table_dir.rstrip('/')}/{name}")
-            if live:
-                paths.append(live)
+    # Newest first; of one epoch the whole slice comes first.
+    for name in sorted(slices, key=lambda n: (n.partition("=")[2], n.startswith(WHOLE_PREFIX)), reverse=True):
+        live = current_version(spark, f"{table_dir.rstrip('/')}/{name}")
+        if live:
+            paths.append(live)
+            if name.startswith(WHOLE_PREFIX):
+                break
     return sorted(paths)
 
 

@@ -14,7 +14,8 @@ therefore grows with the number of distinct entries and belongs in a large state
 example the RocksDB provider) on a cluster. Progress and state live in checkpoints under the
 shared tables folder, so a stopped job resumes where it left off without losing or counting a
 row twice: the sink writes each epoch as its own versioned slice, and a replayed epoch
-replaces its slice.
+replaces its slice. Every ``EPOCHS_PER_WHOLE`` epochs the table is also written as a whole, so
+that readers open a bounded number of slices however long the job has run.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ DAILY_COLUMNS = [*SERIES, "date", "actual_cups", "actual_rev", "n_rows", "last_l
 DAILY_SCHEMA = ("shop_code string, counter string, date date, actual_cups bigint, "
                 "actual_rev bigint, n_rows bigint, last_loaded_at timestamp_ntz")
 
+EPOCHS_PER_WHOLE = 32
+
 
 def _paths(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
@@ -67,6 +70,8 @@ def run_daily_actuals(spark: SparkSession, source: str, pattern: str = "*.parque
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         store.write_epoch(batch.select(*DAILY_COLUMNS), table, epoch_id)
+        if (epoch_id + 1) % EPOCHS_PER_WHOLE == 0:
+            store.write_epoch(read_daily_actuals(spark, table), table, epoch_id, whole=True)
 
     bad = (_source(spark, source, pattern, files_per_batch)
            .where(F.col("Date").isNotNull() & parse_mixed_date("Date").isNull()
@@ -94,7 +99,7 @@ def read_daily_actuals(spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], DAILY_SCHEMA)
     rows = (spark.read.parquet(*paths)
             .withColumn("_epoch", F.regexp_extract(F.col("_metadata.file_path"),
-                                                   r"epoch=([0-9]+)", 1).cast("long")))
+                                                   r"(?:epoch|whole)=([0-9]+)", 1).cast("long")))
     latest = (rows.groupBy(*SERIES, "date")
               .agg(F.max_by(F.struct(*DAILY_COLUMNS[3:]), "_epoch").alias("r")))
     return latest.select(*SERIES, "date", "r.*")
