@@ -54,6 +54,25 @@ def test_equals_looking_up_every_window(spark, monkeypatch):
     assert {i: (found[i], expected[i]) for i in expected if found[i] != expected[i]} == {}
 
 
+def test_no_task_gathers_all_texts_beside_a_common_passage(spark, monkeypatch):
+    """Every document goes on differently before and behind the same passage."""
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdefgh ", k=150))
+    documents = {i: "".join(rng.choices("abcdefgh ", k=70)) + passage + "".join(rng.choices("abcdefgh ", k=70))
+                 for i in range(5000)}
+    merge = repeats._merge
+
+    def merge_small_groups(group):
+        assert group["gram"].value_counts().max() < 4500
+        return merge(group)
+
+    monkeypatch.setattr(repeats, "_merge", merge_small_groups)
+    table = spark.createDataFrame(list(documents.items()), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+             for r in repeats.remove_repeats(table).collect()}
+    assert found == _expected(documents)
+
+
 def test_merged_shards_order_suffixes_like_sorting(monkeypatch):
     monkeypatch.setattr(suffixes, "SHARD_BYTES", 300)
     rng = random.Random(1)

@@ -24,6 +24,8 @@ LENGTH = 100
 GRAM = 40
 # Bytes of surroundings whose suffixes a task merges at a time; it never cuts an anchor's group.
 MERGE_BYTES = 1 << 19
+# Different surroundings of one anchor that a task merges; windows of larger groups meet by hash.
+MOST_TOGETHER = 1 << 12
 # Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -157,6 +159,20 @@ def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _merge(waiting)
 
 
+def _later_windows(around: DataFrame) -> DataFrame:
+    """Spans of the windows in surroundings that also stand at an earlier place, without bringing
+    the surroundings of an anchor together: every window goes its own way, by its hash."""
+    window = F.substring("around", F.col("skip") + 1, F.lit(LENGTH))
+    windows = (around.withColumn("skip", F.explode(F.sequence(F.lit(0), F.length("around") - LENGTH)))
+               .select("doc", "key", (F.col("start") + F.col("skip")).alias("first"),
+                       F.xxhash64(window).alias("h1"), F.xxhash64(F.lit(1), window).alias("h2")))
+    place = ["doc", "key", "first"]
+    earliest = windows.groupBy("h1", "h2").agg(F.min(F.struct(*place)).alias("place")).select("place.*")
+    # Places are unique, so that a window which very many texts share stays spread out here.
+    return (windows.select(*place).join(earliest, place, "left_anti")
+            .withColumn("last", F.col("first") + LENGTH))
+
+
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -203,17 +219,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     # Of equal surroundings the first go on; all others are repeated from end to end.
     same = ["gram", "h1", "h2"]
-    hashed = stored(around.withColumns({"h1": F.xxhash64("around"), "h2": F.xxhash64(F.lit(1), "around")}),
-                    "surroundings")
+    hashed = stored(around.withColumns({"h1": F.xxhash64("around"), "h2": F.xxhash64(F.lit(1), "around"),
+                                        "last": F.col("start") + F.length("around")}), "surroundings")
     place = F.struct("doc", "key", "start")
     least = stored(hashed.groupBy(*same).agg(F.min(place).alias("first")), "first-surroundings")
     compared = hashed.join(least, same)
     later = compared.where(place != F.col("first")).select(
-        *own, F.col("start").alias("first"), (F.col("start") + F.length("around")).alias("last"))
+        *own, F.col("start").alias("first"), "last")
+    large = stored(least.groupBy("gram").count().where(F.col("count") > MOST_TOGETHER).select("gram"), "large-groups")
     merged = (compared.where(place == F.col("first")).select("gram", *own, "start", "anchor", "around")
-              .repartition("gram").sortWithinPartitions("gram")
+              .join(large, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
               .mapInPandas(_merge_partition, "doc long, key long, first long, last long"))
-    spans = stored(later.unionByName(merged).groupBy(*own).agg(
+    apart = _later_windows(stored(
+        hashed.join(large, "gram").join(least.join(large, "gram"), same).where(place == F.col("first"))
+        .select(*own, "start", "around"), "large-surroundings"))
+    spans = stored(later.unionByName(merged).unionByName(apart).groupBy(*own).agg(
         F.collect_set(F.struct("first", "last")).alias("spans")), "repeated-spans")
     return (rows.join(spans, own, "left").join(copies.withColumn("copy", F.lit(True)), own, "left")
             .select("doc_id", "data", "spans", F.coalesce("copy", F.lit(False)).alias("whole"))
