@@ -34,6 +34,14 @@ def test_near_duplicates_link_all_close_fingerprints(odd_documents, no_documents
     assert near_duplicates.near_duplicates(no_documents, 4, 4).count() == 0
 
 
+def test_different_texts_that_share_an_id_or_have_none_stay(spark):
+    texts = ["one text about rivers and lakes", "quite another one on trains", "prices of tea rose again in May"]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]),
+            (2, "shops close early on Sundays"), (2, "bread needs flour, water and salt")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4).collect()
+    assert Counter(map(tuple, kept)) == Counter(set(rows) - {(None, texts[0])})
+
+
 def test_mix_meets_shared_targets(odd_documents, no_documents):
     rows = mixing.repetitions(odd_documents).collect()
     assert len(rows) == odd_documents.count()

@@ -87,14 +87,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int, max_distance: int)
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``documents`` with one document of each group of near duplicates: the one with the
-    smallest doc_id. Rows that repeat a kept doc_id are reduced to one; rows without a doc_id
-    stay only if no document with one is like them, again one of each."""
-    found = stored(near_duplicates(documents, shingle_words, max_distance), "near-duplicates")
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    dropped = stored(found.where(~is_first).select("doc_id").distinct(), "dropped").alias("x")
-    repeated = stored(found.where(is_first).groupBy("doc_id").count().where("count > 1").select("doc_id"),
+    smallest doc_id, and of texts that share it, or have none, the one with the smallest hash.
+    A document without a doc_id stays only if its group has none with one. Rows that repeat
+    both doc_id and text are reduced to one."""
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
+    found = stored(near_duplicates(documents.select(place.alias("doc_id"), "text"), shingle_words, max_distance)
+                   .select("doc_id.*", (F.col("doc_id") == F.col("component_id")).alias("is_first")), "near-duplicates")
+    own = ["doc_id", "hash"]
+    dropped = stored(found.where("NOT is_first").select(*own).distinct(), "dropped").alias("x")
+    repeated = stored(found.where("is_first").groupBy(*own).count().where("count > 1").select(*own),
                       "repeated").alias("x")
-    same_id = F.expr("d.doc_id <=> x.doc_id")
-    kept = documents.alias("d").join(dropped, same_id, "left_anti").alias("d")
-    return (kept.join(repeated, same_id, "left_anti")
-            .union(kept.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id"])))
+    same = F.expr("d.doc_id <=> x.doc_id AND xxhash64(d.text) = x.hash")
+    kept = documents.alias("d").join(dropped, same, "left_anti").alias("d")
+    return (kept.join(repeated, same, "left_anti")
+            .union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])))
