@@ -42,6 +42,13 @@ def test_different_texts_that_share_an_id_or_have_none_stay(spark):
     assert Counter(map(tuple, kept)) == Counter(set(rows) - {(None, texts[0])})
 
 
+def test_mix_keeps_a_column_of_its_own_name(spark):
+    rows = [(i, f"text number {i}", "s", f"mine {i}") for i in range(9)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string, mix string"))
+    assert mixed.columns == ["doc_id", "text", "source", "mix"]
+    assert set(map(tuple, mixed.collect())) == set(rows)
+
+
 def test_mix_meets_shared_targets(odd_documents, no_documents):
     rows = mixing.repetitions(odd_documents).collect()
     assert len(rows) == odd_documents.count()

@@ -85,6 +85,17 @@ def mixing_rates(documents: DataFrame, weigh=cyclic_weights) -> DataFrame:
                   .select("r.source", "source_size", "target", "repeats", "cut"), "mixing-cuts")
 
 
+def _rows_with_mix(documents: DataFrame, weigh) -> DataFrame:
+    """Each row of ``documents`` as one struct, ``row``, and its ``mix``."""
+    rates = mixing_rates(documents, weigh)
+    d, r = documents.select(F.struct("*").alias("row")).alias("d"), rates.alias("r")
+    row = F.col("d.row")
+    times = F.col("r.repeats") + (_draw(row["doc_id"], row["text"]) < F.col("r.cut")).cast("int")
+    mix = F.struct(word_count(row["text"]).alias("size"), F.col("r.source_size").alias("source_size"),
+                   F.col("r.target").alias("target"), times.alias("times"))
+    return d.join(r, row["source"].eqNullSafe(F.col("r.source"))).select(row.alias("row"), mix.alias("mix"))
+
+
 def repetitions(documents: DataFrame, weigh=cyclic_weights) -> DataFrame:
     """``documents`` with ``mix``: size, source_size, target and times, how often the mix takes
     the document.
@@ -92,18 +103,11 @@ def repetitions(documents: DataFrame, weigh=cyclic_weights) -> DataFrame:
     ``documents`` has doc_id, text and source. A null source is a source of its own; texts
     without words (null, empty) have size 0. Rows that repeat both doc_id and text draw alike.
     Other columns pass through, and a column named ``mix`` is replaced."""
-    rates = mixing_rates(documents, weigh)
-    d, r = documents.select(F.struct("*").alias("row")).alias("d"), rates.alias("r")
-    row = F.col("d.row")
-    times = F.col("r.repeats") + (_draw(row["doc_id"], row["text"]) < F.col("r.cut")).cast("int")
-    mix = F.struct(word_count(row["text"]).alias("size"), F.col("r.source_size").alias("source_size"),
-                   F.col("r.target").alias("target"), times.alias("times"))
-    return (d.join(r, row["source"].eqNullSafe(F.col("r.source")))
-            .select(*[row[c].alias(c) for c in documents.columns if c != "mix"], mix.alias("mix")))
+    return _rows_with_mix(documents, weigh).select(
+        *[F.col("row")[c].alias(c) for c in documents.columns if c != "mix"], "mix")
 
 
 def mix(documents: DataFrame, weigh=cyclic_weights) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, columns unchanged."""
-    taken = repetitions(documents, weigh)
-    return (taken.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.times"))))
-            .select(*documents.columns))
+    return (_rows_with_mix(documents, weigh)
+            .withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.times")))).select("row.*"))

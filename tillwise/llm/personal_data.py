@@ -108,9 +108,9 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
 def redact(df: DataFrame, text: str = "text") -> DataFrame:
     """Replace each span of personal data in ``text`` by its kind in capitals, as in
     ``[EMAIL]``. Spans that overlap become one, named after the first. Texts without personal
-    data, null included, stay as they are."""
-    found = find_personal_data(df, text)
-    body = F.col(text)
+    data, null included, and all other columns stay as they are."""
+    found = find_personal_data(df.select(F.struct("*").alias("row"), F.col(text).alias("text")))
+    body = F.col("text")
     by_place = F.array_sort(F.transform("pii", lambda s: F.struct(s["first"], s["last"], s["kind"])))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -126,4 +126,4 @@ def redact(df: DataFrame, text: str = "text") -> DataFrame:
         return F.concat(F.array_join(acc["parts"], ""), F.substr(body, acc["at"] + 1))
 
     clean = F.when(F.size("pii") > 0, F.aggregate(by_place, start, step, finish)).otherwise(body)
-    return found.withColumn(text, clean).drop("pii")
+    return found.select(*[(clean if c == text else F.col("row")[c]).alias(c) for c in df.columns])
