@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import host_quality, mixing, near_duplicates, nearest, packing, personal_data, repeats, secret_scan, token_files
+from tillwise.llm import (
+    clusters,
+    hard_negatives,
+    host_quality,
+    languages,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    personal_data,
+    repeats,
+    secret_scan,
+    token_files,
+)
 from tillwise.llm.piece_counts import piece_count
 from tillwise.llm.spans import joined
 
@@ -25,6 +38,9 @@ SEQUENCE_END_ID = 1
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 NEIGHBOURS = 20
+# Hard negatives score between these percentages of a positive.
+NEGATIVE_WINDOW = 30, 90
+ROUNDS_OF_LEARNING = 2
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +129,33 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands earlier in the corpus, and the checksum of the rest."""
     return repeats.remove_repeats(_documents(spark, folder)).drop("kept")
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and its five best rows of the same label, the ten best rows of
+    other labels that are clearly less similar.
+
+    Labels of every seventh vector are moved to the next, so that labels are not always those
+    that the vectors suggest."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0, 256, 5, 10, *NEGATIVE_WINDOW)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, its squared distance, and a checksum of the centroid."""
+    assigned, centres = clusters.cluster(
+        spark.read.parquet(f"{folder}/embeddings.parquet"), dims=64, scale=1024, k=8, rounds=10, seed=3)
+    components = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return assigned.join(centres.withColumn("centroid_sha256", F.sha2(components, 256)).drop("centroid"), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by its text, learned from two thirds of the labelled ones;
+    ``held_out`` marks the others, which tell how often it is right."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    documents = _documents(spark, folder).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = languages.learn(documents.where(~F.col("held_out")), languages.letter_pieces(_tokenizer(PIECE_MODEL)), ROUNDS_OF_LEARNING)
+    return (documents.withColumn("found", languages.language_of(F.col("text"), model))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
