@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.shipping import ship_with_job
 from tillwise.llm.tables import stored
-from tillwise.llm.word_tokens import WordTokens
+from tillwise.llm.word_tokens import kept_encoder
 
 PIECES = ("part int, rank long, doc_id long, start long, length int, doc_tokens long, ids binary")
 
@@ -70,7 +70,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Da
     lengths = class_lengths(capacity)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, part = WordTokens(tokenizer), TaskContext.get().partitionId()
+        words, part = kept_encoder(tokenizer), TaskContext.get().partitionId()
         ranks = dict.fromkeys(lengths, 0)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.shipping import ship_with_job
 from tillwise.llm.huffman import Codebook, code_lengths
 from tillwise.llm.tables import shared_folder, stored
-from tillwise.llm.word_tokens import WordTokens
+from tillwise.llm.word_tokens import kept_encoder
 
 # Ids in a block, beyond which it takes no further document.
 BLOCK_IDS = 1 << 18
@@ -35,7 +35,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     (little-endian unsigned 32-bit integers); shards follow each other in doc_id order, null
     first. Rows with equal doc_id and text may stand in either order, which is the same."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, shard, start = WordTokens(tokenizer), TaskContext.get().partitionId(), 0
+        words, shard, start = kept_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids = [i + end for i in words.encode(batch["text"])]

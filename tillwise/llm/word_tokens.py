@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+import sys
 from collections.abc import Iterable, Iterator
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -45,7 +49,7 @@ class WordTokens:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
@@ -65,15 +69,17 @@ class WordTokens:
 
     def _look_up(self, waiting: list[tuple[list[bytes], list[bytes]]]) -> None:
         """Add the ids of each list of words to the list beside it."""
-        if len(self.words) > KNOWN_WORDS:
-            self.words, self.parts = {}, {"": b""}
+        for known in (self.words, self.parts):
+            if len(known) > KNOWN_WORDS:
+                for oldest in list(islice(known, len(known) // 2)):
+                    del known[oldest]
         self._learn(set().union(*(words for _, words in waiting)).difference(self.words))
         for ids, words in waiting:
             ids.append(b"".join(map(self.words.__getitem__, words)))
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode the letters of new words together and everything else by itself."""
-        taken_apart, letters, others = {}, set(), set()
+        taken_apart, letters, others = {}, set(), {""}
         for word in words:
             text = word.decode("utf-8")
             match = LETTERS_THEN_MARKS.fullmatch(text)
@@ -110,4 +116,16 @@ class WordTokens:
         return True
 
 
+def kept_encoder(tokenizer: str) -> WordTokens:
+    """The encoder of this worker process, which keeps the words it knows from task to task.
+
+    This module travels with every job and starts anew in each task, so the encoder is kept in a
+    module of its own, which stays."""
+    kept = sys.modules.setdefault("tillwise_kept_encoder", ModuleType("tillwise_kept_encoder"))
+    digest = hashlib.sha256(tokenizer.encode("utf-8")).digest()
+    if getattr(kept, "digest", None) != digest:
+        kept.digest, kept.encoder = digest, WordTokens(tokenizer)
+    return kept.encoder
+
+
 ship_with_job(__name__)
