@@ -27,6 +27,8 @@ WORD_START = "▁"
 LETTERS = regex.compile(r"\p{L}+")
 # Longer runs of letters are scored in parts, so that no product underflows.
 LONGEST_WORD = 32
+# Makes ASCII letters small and other ASCII characters blank; what is left is taken apart later.
+ASCII_LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 # Words that pass over their letters together, and bytes of text taken apart at a time.
 TOGETHER = 1 << 14
 SLICE = 1 << 22
@@ -183,14 +185,12 @@ def _log_chances(texts: Iterable[str | None], cuts: Cuts, chances: np.ndarray) -
     def look_up() -> None:
         tokens = list(set().union(*(some for _, some in waiting)))
         place = dict(zip(tokens, range(len(tokens)), strict=True))
-        parts = [_parts(token.decode("utf-8")) for token in tokens]
-        words = list(set().union(*parts))
-        number = dict(zip(words, range(len(words)), strict=True))
-        word_logs = np.log(cuts.chances_of(words, chances))
-        counts = np.array([len(p) for p in parts], np.int64)
-        token_logs = np.zeros((len(tokens), chances.shape[1]))
-        np.add.at(token_logs, np.repeat(np.arange(len(tokens)), counts),
-                  word_logs[np.array([number[word] for p in parts for word in p], np.int64)])
+        found = [(WORD_START + token.decode("ascii"),) if len(token) <= LONGEST_WORD and token.isalpha()
+                 else _parts(token.decode("utf-8")) for token in tokens]
+        words = [word for parts in found for word in parts]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        owner, word_logs = np.repeat(np.arange(len(tokens)), counts), np.log(cuts.chances_of(words, chances))
+        token_logs = np.stack([np.bincount(owner, column, len(tokens)) for column in word_logs.T], axis=1)
         for text, some in waiting:
             at = np.fromiter(map(place.__getitem__, some), np.int64, len(some))
             logs[text] += token_logs[at].sum(axis=0)
@@ -200,7 +200,7 @@ def _log_chances(texts: Iterable[str | None], cuts: Cuts, chances: np.ndarray) -
     size = 0
     for i, text in enumerate(texts):
         for piece in slices((text or "").encode("utf-8"), SLICE):
-            waiting.append((i, piece.split()))
+            waiting.append((i, piece.translate(ASCII_LETTERS).split()))
             size += len(piece)
             if size > SLICE:
                 look_up()
