@@ -1,17 +1,20 @@
 """Seasonal-mean and least-squares forecasts, refitted for every fold, and MAPE scoring.
 
-Both models are computed from sums, so every fold of every series comes out of one pass:
-
-* The seasonal mean of a (weekday, hour) cell is a ratio of sums. Sums per (series, cell,
-  week) are accumulated over earlier weeks with a running window over the weekly rows of a
-  cell, which gives every fold's training mean at once.
-* Ordinary least squares with an intercept needs only XᵀX, Xᵀy, Σx, Σy and n. These are
-  summed per (series, week) in Spark, accumulated over earlier weeks the same way, and each
-  fold's small system is solved in a vectorised pandas function. The features are whole
-  numbers, so the centred scatter ``n·XᵀX − ΣxΣxᵀ`` is formed exactly in integers and its
-  pseudo-inverse gives the minimum-norm solution when features are constant or collinear.
-
-Nothing here holds a series' rows in one task: the windows run over weekly aggregates.
+All rows of a series with the same features in the same week, a *cell*, get the same forecast.
+Rows are therefore reduced to cells first, every model forecasts cells, and one table of cells
+with the forecasts of all models is attached to the rows once.
+
+Both models here are computed from sums, so every fold of every series comes out of one pass:
+
+* The seasonal mean of a weekday and hour is a ratio of sums, which a running window over the
+  cells accumulates over earlier weeks.
+* Ordinary least squares with an intercept needs only XᵀX, Xᵀy, Σx, Σy and n. These are summed per
+  (series, week), accumulated over earlier weeks the same way, and each fold's small system is
+  solved in a vectorised pandas function. The features are whole numbers, so the centred scatter
+  ``n·XᵀX − ΣxΣxᵀ`` is formed exactly in integers and its pseudo-inverse gives the minimum-norm
+  solution when features are constant or collinear.
+
+A cell without rows, such as one of a week still to come, is forecast like any other.
 """
 
 from __future__ import annotations
@@ -40,26 +43,10 @@ def _earlier(partition: list[str], order: str = "week_idx"):
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
-def seasonal_mean_forecast(feat: DataFrame, label: str = "revenue") -> DataFrame:
-    """Every row of ``feat`` (which carries ``week_idx``) with ``bl_forecast``: the mean
-    label of the series' rows in earlier weeks with the same weekday and hour, else the mean
-    of all its earlier rows, else null."""
-    cells = (feat.groupBy(*SERIES, "weekday_num", "hour", "week_idx")
-             .agg(F.sum(label).alias("_sy"), F.count(F.lit(1)).alias("_n")))
-    cw = _earlier([*SERIES, "weekday_num", "hour"])
-    cells = cells.select(*SERIES, "weekday_num", "hour", "week_idx",
-                         F.sum("_sy").over(cw).alias("_cell_sum"),
-                         F.sum("_n").over(cw).alias("_cell_n"))
-    weeks = (feat.groupBy(*SERIES, "week_idx")
-             .agg(F.sum(label).alias("_sy"), F.count(F.lit(1)).alias("_n")))
-    ww = _earlier(list(SERIES))
-    weeks = weeks.select(*SERIES, "week_idx", F.sum("_sy").over(ww).alias("_all_sum"),
-                         F.sum("_n").over(ww).alias("_all_n"))
-    out = (feat.join(cells, [*SERIES, "weekday_num", "hour", "week_idx"], "left")
-           .join(weeks, [*SERIES, "week_idx"], "left"))
-    fc = (F.when(F.col("_cell_n") > 0, F.col("_cell_sum") / F.col("_cell_n"))
-          .when(F.col("_all_n") > 0, F.col("_all_sum") / F.col("_all_n")))
-    return out.withColumn("bl_forecast", fc).drop("_cell_sum", "_cell_n", "_all_sum", "_all_n")
+def feature_cells(feat: DataFrame, features=FEATURES4, label: str = "revenue") -> DataFrame:
+    """The cells of ``feat`` (which carries ``week_idx``): number of rows and label sum."""
+    return (feat.groupBy(*SERIES, "week_idx", *features)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("sy")))
 
 
 def earlier_means(feat: DataFrame, label: str = "revenue") -> DataFrame:
@@ -75,27 +62,27 @@ def _pairs(p: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(p) for j in range(i, p)]
 
 
-def training_moments(feat: DataFrame, features=FEATURES4, label: str = "revenue") -> DataFrame:
-    """Per (series, week_idx): n, Σx, Σxxᵀ (upper triangle), Σy and Σxy over the series'
-    rows in weeks ranked below it. Feature sums are exact whole numbers. A row with a null
-    feature, such as one without an hour, enters none of them."""
+def training_moments(cells: DataFrame, features=FEATURES4) -> DataFrame:
+    """Per (series, week_idx) with rows in earlier weeks: their mean label, and n, Σx, Σxxᵀ (upper
+    triangle), Σy and Σxy over them. Feature sums are exact whole numbers. A row with a null
+    feature, such as one without an hour, counts for the mean alone."""
     whole = F.lit(True)
     for f in features:
         whole = whole & F.col(f).isNotNull()
+    n, y = (F.when(whole, F.col(c)).otherwise(0) for c in ("n", "sy"))
     x = [F.when(whole, F.col(f).cast("long")).otherwise(0) for f in features]
-    y = F.when(whole, F.col(label)).otherwise(0)
     p = len(features)
-    aggs = [F.count_if(whole).alias("n")]
-    aggs += [F.sum(x[i]).alias(f"sx{i}") for i in range(p)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"sxx{i}_{j}") for i, j in _pairs(p)]
+    aggs = [F.sum("n").alias("all_n"), F.sum("sy").alias("all_sy"), F.sum(n).alias("n")]
+    aggs += [F.sum(n * x[i]).alias(f"sx{i}") for i in range(p)]
+    aggs += [F.sum(n * x[i] * x[j]).alias(f"sxx{i}_{j}") for i, j in _pairs(p)]
     aggs += [F.sum(y).alias("sy")]
     aggs += [F.sum(x[i] * y).alias(f"sxy{i}") for i in range(p)]
-    weekly = feat.groupBy(*SERIES, "week_idx").agg(*aggs)
+    weekly = cells.groupBy(*SERIES, "week_idx").agg(*aggs)
     names = [c for c in weekly.columns if c not in (*SERIES, "week_idx")]
     w = _earlier(list(SERIES))
-    return (weekly.select(*SERIES, "week_idx",
-                          *[F.sum(c).over(w).alias(c) for c in names])
-            .where(F.col("n") > 0))
+    return (weekly.select(*SERIES, "week_idx", *[F.sum(c).over(w).alias(c) for c in names])
+            .where(F.col("all_n") > 0)
+            .withColumn("earlier_mean", F.col("all_sy") / F.col("all_n")).drop("all_n", "all_sy"))
 
 
 def _solve(pdf: pd.DataFrame, p: int) -> pd.DataFrame:
@@ -114,8 +101,9 @@ def _solve(pdf: pd.DataFrame, p: int) -> pd.DataFrame:
     nf = n.astype(np.float64)
     rhs = sxy * nf[:, None] - sx.astype(np.float64) * sy[:, None]
     beta = np.einsum("bij,bj->bi", np.linalg.pinv(m, rcond=PINV_RCOND), rhs)
-    intercept = (sy - np.einsum("bi,bi->b", beta, sx.astype(np.float64))) / nf
-    out = pdf[[*SERIES, "week_idx"]].copy()
+    with np.errstate(invalid="ignore"):
+        intercept = (sy - np.einsum("bi,bi->b", beta, sx.astype(np.float64))) / nf
+    out = pdf[[*SERIES, "week_idx", "earlier_mean"]].copy()
     out["b0"] = intercept
     for i in range(p):
         out[f"b{i + 1}"] = beta[:, i]
@@ -124,10 +112,11 @@ def _solve(pdf: pd.DataFrame, p: int) -> pd.DataFrame:
 
 def linear_coefficients(moments: DataFrame, p: int = len(FEATURES4)) -> DataFrame:
     """Per (series, week_idx): the least-squares intercept ``b0`` and coefficients
-    ``b1..bp`` fitted on the earlier weeks' moments."""
+    ``b1..bp`` fitted on the earlier weeks' moments (``b0`` is null without rows to fit), and the
+    mean label of these weeks."""
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in SERIES]
-        + [T.StructField("week_idx", T.IntegerType())]
+        + [T.StructField("week_idx", T.IntegerType()), T.StructField("earlier_mean", T.DoubleType())]
         + [T.StructField(f"b{i}", T.DoubleType()) for i in range(p + 1)])
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,18 +127,54 @@ def linear_coefficients(moments: DataFrame, p: int = len(FEATURES4)) -> DataFram
     return moments.mapInPandas(solve, schema)
 
 
-def linear_forecast(feat: DataFrame, features=FEATURES4, label: str = "revenue") -> DataFrame:
-    """Rows of ``feat`` whose week has earlier weeks, with ``lr_forecast`` from the fit on
-    those earlier weeks (unrounded, may be negative). A row with a null feature takes the mean
-    label of the earlier weeks."""
-    coef = linear_coefficients(training_moments(feat, features, label), len(features))
-    pred = F.col("b0")
+def cell_forecasts(cells: DataFrame, features=FEATURES4) -> DataFrame:
+    """Forecasts of every cell whose series has rows in earlier weeks, unrounded.
+
+    ``bl_forecast`` is the mean label of the earlier rows with the same weekday and hour, else of
+    all earlier rows (``earlier_mean``). ``lr_forecast`` is the least-squares fit on the earlier
+    rows, or their mean for a cell with a null feature; it may be negative."""
+    same_slot = (Window.partitionBy(*SERIES, "weekday_num", "hour").orderBy("week_idx")
+                 .rangeBetween(Window.unboundedPreceding, -1))
+    slots = cells.select(*SERIES, "week_idx", *features, F.sum("sy").over(same_slot).alias("_sum"),
+                         F.sum("n").over(same_slot).alias("_n"))
+    fits = linear_coefficients(training_moments(cells, features), len(features))
+    linear = F.col("b0")
     for i, f in enumerate(features):
-        pred = pred + F.col(f"b{i + 1}") * F.col(f)
-    return (feat.join(earlier_means(feat, label), [*SERIES, "week_idx"])
-            .join(coef, [*SERIES, "week_idx"], "left")
-            .withColumn("lr_forecast", F.coalesce(pred, "earlier_mean"))
-            .drop("earlier_mean", *[f"b{i}" for i in range(len(features) + 1)]))
+        linear = linear + F.col(f"b{i + 1}") * F.col(f)
+    slot_mean = F.when(F.col("hour").isNotNull() & (F.col("_n") > 0), F.col("_sum") / F.col("_n"))
+    return slots.join(fits, [*SERIES, "week_idx"]).select(
+        *SERIES, "week_idx", *features, "earlier_mean",
+        F.coalesce(slot_mean, "earlier_mean").alias("bl_forecast"),
+        F.coalesce(linear, "earlier_mean").alias("lr_forecast"))
+
+
+def add_model(forecasts: DataFrame, cells: DataFrame, features=FEATURES4) -> DataFrame:
+    """Add the last column of ``cells``, another model's forecasts, to the table of forecasts. A
+    cell that the model leaves out, such as one without an hour, gets the mean of earlier rows."""
+    value = cells.columns[-1]
+    return (forecasts.join(cells, [*SERIES, "week_idx", *features], "left")
+            .withColumn(value, F.coalesce(value, "earlier_mean")))
+
+
+def attach(rows: DataFrame, forecasts: DataFrame, features=FEATURES4, how: str = "inner") -> DataFrame:
+    """Give every row the forecasts of its cell. Rows of a series' first week have none: they are
+    left out, or kept with nulls when ``how`` is 'left'."""
+    keys = [*SERIES, "week_idx", *features]
+    cells = forecasts.drop("earlier_mean").withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & (F.col(k).eqNullSafe(F.col(f"_{k}")) if k == "hour" else F.col(k) == F.col(f"_{k}"))
+    return rows.join(cells, same, how).drop(*[f"_{k}" for k in keys])
+
+
+def seasonal_mean_forecast(feat: DataFrame) -> DataFrame:
+    """Every row of ``feat`` with ``bl_forecast``, null in a series' first week."""
+    return attach(feat, cell_forecasts(feature_cells(feat)), how="left").drop("lr_forecast")
+
+
+def linear_forecast(feat: DataFrame, features=FEATURES4) -> DataFrame:
+    """Rows of ``feat`` whose week has earlier weeks, with ``lr_forecast``."""
+    return attach(feat, cell_forecasts(feature_cells(feat, features), features), features).drop("bl_forecast")
 
 
 def ape(actual: str, forecast: str) -> F.Column:
@@ -172,11 +197,7 @@ def holdout_scores(feat: DataFrame) -> DataFrame:
     """Per series: holdout MAPE of the seasonal-mean and linear forecasts, the linear gain in
     points, and the better model ('baseline' on a tie). Series without training rows give
     no row."""
-    test = last_fold(feat)
-    bl = seasonal_mean_forecast(feat).join(test.select("entry_id"), "entry_id", "left_semi")
-    lr = linear_forecast(feat).join(test.select("entry_id"), "entry_id", "left_semi") \
-        .select("entry_id", "lr_forecast")
-    both = bl.join(lr, "entry_id", "inner")
+    both = attach(last_fold(feat), cell_forecasts(feature_cells(feat)))
     scores = (both.groupBy(*SERIES)
               .agg(F.count(F.lit(1)).alias("n_test"),
                    mape("revenue", "bl_forecast").alias("baseline_mape"),
@@ -191,31 +212,31 @@ def holdout_scores(feat: DataFrame) -> DataFrame:
 def walk_forward_predictions(feat: DataFrame, first_fold: int = 2) -> DataFrame:
     """Every test row of every fold (weeks ranked ``first_fold`` or later) with unrounded
     seasonal-mean and linear forecasts fitted on all earlier weeks."""
-    bl = seasonal_mean_forecast(feat).where(F.col("week_idx") >= first_fold)
-    lr = (linear_forecast(feat).where(F.col("week_idx") >= first_fold)
-          .select("entry_id", "lr_forecast"))
-    return bl.join(lr, "entry_id", "left")
+    return attach(feat.where(F.col("week_idx") >= first_fold), cell_forecasts(feature_cells(feat)))
 
 
 def rounded_predictions(wf: DataFrame) -> DataFrame:
-    """The stored form of walk-forward predictions: forecasts rounded half to even."""
+    """The stored form of walk-forward predictions: forecasts rounded half to even, the forest's
+    among them where ``wf`` has them."""
+    forest = [half_even("rf_forecast").alias("rf_pred")] if "rf_forecast" in wf.columns else []
     return wf.select(
         "entry_id", *SERIES, "date", "week_start", "time", F.col("revenue").alias("actual"),
         half_even("bl_forecast").alias("baseline_pred"), half_even("lr_forecast").alias("lr_pred"),
-        "is_holiday", F.col("week_idx").alias("train_weeks"))
+        "is_holiday", F.col("week_idx").alias("train_weeks"), *forest)
 
 
 def walk_forward_scores(wf: DataFrame, models=(("bl_mape", "bl_forecast"),
                                                 ("lr_mape", "lr_forecast"))) -> DataFrame:
     """Per series and test week, MAPE of each model's unrounded forecasts to one decimal, and
     per series (``week_start`` null) the mean of the rounded weekly scores to one decimal."""
+    names = [name for name, _ in models]
     weekly = (wf.groupBy(*SERIES, "week_start")
               .agg(*[round1(mape("revenue", fc)).alias(name) for name, fc in models]))
-    overall = (weekly.groupBy(*SERIES)
-               .agg(*[round1(F.avg(name)).alias(name) for name, _ in models])
-               .withColumn("week_start", F.lit(None).cast("date")))
-    cols = [*SERIES, "week_start", *[name for name, _ in models]]
-    return weekly.select(*cols).unionByName(overall.select(*cols))
+    # The weeks of a series pass as one list, so that the backtest behind them runs once.
+    means = F.struct(F.lit(None).cast("date").alias("week_start"), *[round1(F.avg(n)).alias(n) for n in names])
+    both = weekly.groupBy(*SERIES).agg(F.concat(
+        F.collect_list(F.struct("week_start", *names)), F.array(means)).alias("scores"))
+    return both.select(*SERIES, F.inline("scores"))
 
 
 def daily_forecast_totals(pred: DataFrame) -> DataFrame:

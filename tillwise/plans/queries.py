@@ -186,9 +186,8 @@ def daily_actuals(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_actual_target(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     sales = load_sales(spark, folder)
-    joined = summ.join_actual_target(summ.daily_actuals(sales),
-                                     tg.daily_targets(_targets(spark, folder, as_of, sales)))
-    return joined.select(*SERIES, "date", "actual_cups", "actual_rev", "target_cups", "target_rev")
+    return summ.join_actual_target(summ.daily_actuals(sales),
+                                   tg.daily_targets(_targets(spark, folder, as_of, sales)))
 
 
 def _daily_summary(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
@@ -382,23 +381,19 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 # Holdout models -----------------------------------------------------------------------------
 
-def _holdout_rows(feat: DataFrame) -> DataFrame:
-    return fc.last_fold(feat)
+def _holdout_forecasts(spark: SparkSession, folder: str, how: str) -> DataFrame:
+    feat = _ranked_features(spark, folder)
+    return fc.attach(fc.last_fold(feat), fc.cell_forecasts(fc.feature_cells(feat)), how=how)
 
 
 def seasonal_mean_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    feat = _ranked_features(spark, folder)
-    bl = fc.seasonal_mean_forecast(feat)
-    return (fc.last_fold(bl).select("entry_id", *SERIES, F.col("revenue").alias("actual"),
-                                    F.col("bl_forecast").alias("forecast")))
+    return _holdout_forecasts(spark, folder, "left").select(
+        "entry_id", *SERIES, F.col("revenue").alias("actual"), F.col("bl_forecast").alias("forecast"))
 
 
 def linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    feat = _ranked_features(spark, folder)
-    test = fc.last_fold(feat).select("entry_id")
-    return (fc.linear_forecast(feat).join(test, "entry_id", "left_semi")
-            .select("entry_id", *SERIES, F.col("revenue").alias("actual"),
-                    F.col("lr_forecast").alias("forecast")))
+    return _holdout_forecasts(spark, folder, "inner").select(
+        "entry_id", *SERIES, F.col("revenue").alias("actual"), F.col("lr_forecast").alias("forecast"))
 
 
 def mape_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,34 +441,29 @@ def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     the overall forest. Linear model and forests see the same five features."""
     feat = _ranked_features(spark, folder)
     f5 = list(feats.FEATURES5)
-    test = fc.last_fold(feat)
-    bl = fc.seasonal_mean_forecast(feat).join(test.select("entry_id"), "entry_id", "left_semi")
-    lr = fc.linear_forecast(feat, f5).select("entry_id", "lr_forecast")
-    rf = trees.attach(test, trees.forest_holdout(_units(feat, f5), f5), f5, feat) \
-        .select("entry_id", "rf_forecast")
-    seg = trees.attach(test, trees.segmented_forest_holdout(_units(feat, f5), f5), f5, feat) \
-        .select("entry_id", F.col("rf_forecast").alias("seg_forecast"))
-    rows = bl.join(lr, "entry_id", "inner").join(rf, "entry_id", "inner") \
-        .join(seg, "entry_id", "inner")
+    units = _units(feat, f5)
+    importances = [f"importance_{f}" for f in f5]
+    forest = trees.forest_holdout(units, f5, importances=True)
+    segments = trees.segmented_forest_holdout(units, f5).withColumnRenamed("rf_forecast", "seg_forecast")
+    forecasts = fc.add_model(fc.cell_forecasts(fc.feature_cells(feat, f5), f5), forest, f5)
+    rows = fc.attach(fc.last_fold(feat), fc.add_model(forecasts, segments, f5), f5)
     scores = rows.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("n_test"),
         fc.mape("revenue", "bl_forecast").alias("baseline_mape"),
         fc.mape("revenue", "lr_forecast").alias("lr_mape"),
         fc.mape("revenue", "rf_forecast").alias("rf_mape"),
-        fc.mape("revenue", "seg_forecast").alias("rf_split_mape"))
-    # The same rows, features and seed as the scored forest, and so the same trees.
-    top = (trees.forest_importance(_units(feat, f5), f5).groupBy(*SERIES)
-           .agg(F.min_by("feature", "rank").alias("top_feature"),
-                F.max("importance").alias("top_importance"),
-                *[F.max(F.when(F.col("feature") == f, F.col("importance"))).alias(f"importance_{f}")
-                  for f in f5]))
+        fc.mape("revenue", "seg_forecast").alias("rf_split_mape"),
+        *[F.max(i).alias(i) for i in importances])
+    ranked = F.array_sort(F.array(*[F.struct((-F.col(f"importance_{f}")).alias("least"), F.lit(f).alias("feature"))
+                                    for f in f5]))[0]
+    top = F.when(F.col(importances[0]).isNotNull(), ranked)
     best = F.least("baseline_mape", "lr_mape", "rf_mape", "rf_split_mape")
-    return (scores.join(top, list(SERIES), "left")
-            .withColumns({
-                "improvement_rf": F.col("baseline_mape") - F.col("rf_mape"),
-                "improvement_split": F.col("baseline_mape") - F.col("rf_split_mape"),
-                "best_mape": best,
-            }))
+    return scores.select(
+        *[c for c in scores.columns if c not in importances],
+        top["feature"].alias("top_feature"), (-top["least"]).alias("top_importance"), *importances,
+        (F.col("baseline_mape") - F.col("rf_mape")).alias("improvement_rf"),
+        (F.col("baseline_mape") - F.col("rf_split_mape")).alias("improvement_split"),
+        best.alias("best_mape"))
 
 
 # Walk-forward backtest ----------------------------------------------------------------------
@@ -515,13 +505,8 @@ def boosted_tree_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Walk-forward forecasts of gradient-boosted trees beside the seasonal-mean, linear and
     forest forecasts of the same test rows, rounded, with the fold's MAPE per model."""
     feat = _ranked_features(spark, folder)
-    f4 = list(feats.FEATURES4)
-    gbt = trees.attach(feat.where(F.col("week_idx") >= 2),
-                       trees.boosted_walk_forward(_units(feat, f4), f4), f4, feat) \
-        .select("entry_id", "gbt_forecast")
-    base = fc.walk_forward_predictions(feat)
-    rf = _forest_folds(feat).select("entry_id", "rf_forecast")
-    rows = base.join(rf, "entry_id", "left").join(gbt, "entry_id", "left")
+    boosted = trees.boosted_walk_forward(_units(feat, feats.FEATURES4))
+    rows = fc.attach(feat.where(F.col("week_idx") >= feats.FIRST_FOLD), fc.add_model(_all_forecasts(feat), boosted))
     return rows.select(
         "entry_id", *SERIES, "date", "week_start", "time", F.col("revenue").alias("actual"),
         half_even("bl_forecast").alias("baseline_pred"), half_even("lr_forecast").alias("lr_pred"),
@@ -531,34 +516,25 @@ def boosted_tree_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 # Packed report, text exports and the full refresh -------------------------------------------
 
-def _forecast_rows(feat: DataFrame, with_forest: bool) -> DataFrame:
-    """Unrounded walk-forward forecasts of every test row, with the forest's when asked."""
-    wf = fc.walk_forward_predictions(feat)
-    if with_forest:
-        wf = wf.join(_forest_folds(feat).select("entry_id", "rf_forecast"), "entry_id", "left")
-    return wf
+def _all_forecasts(feat: DataFrame) -> DataFrame:
+    """Seasonal-mean, linear and forest forecasts of every cell from the third ranked week on."""
+    forest = trees.forest_walk_forward(_units(feat, feats.FEATURES4))
+    return fc.add_model(fc.cell_forecasts(fc.feature_cells(feat)).where(F.col("week_idx") >= feats.FIRST_FOLD), forest)
 
 
-def _report_from(wf: DataFrame, with_forest: bool) -> tuple[DataFrame, DataFrame]:
-    """Rounded detail predictions and MAPE scores of the forecast rows ``wf``."""
-    models = [("bl_mape", "bl_forecast"), ("lr_mape", "lr_forecast")]
-    pred = fc.rounded_predictions(wf)
-    if with_forest:
-        models.append(("rf_mape", "rf_forecast"))
-        pred = pred.join(wf.select("entry_id", half_even("rf_forecast").alias("rf_pred")),
-                         "entry_id", "left")
-    return pred, fc.walk_forward_scores(wf, tuple(models))
+def _forecast_rows(feat: DataFrame) -> DataFrame:
+    """Unrounded walk-forward forecasts of every test row by all three models."""
+    return fc.attach(feat, _all_forecasts(feat))
 
 
-def _report_inputs(feat: DataFrame, with_forest: bool) -> tuple[DataFrame, DataFrame]:
-    return _report_from(_forecast_rows(feat, with_forest), with_forest)
+MODELS = (("bl_mape", "bl_forecast"), ("lr_mape", "lr_forecast"), ("rf_mape", "rf_forecast"))
 
 
 def pack_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     """The packed walk-forward report of the seasonal-mean and linear models (forest cells
     blank)."""
-    pred, scores = _report_inputs(_ranked_features(spark, folder), with_forest=False)
-    return packing.pack_forecast_report(pred, scores)
+    wf = _walk_forward(spark, folder)
+    return packing.pack_forecast_report(fc.rounded_predictions(wf), fc.walk_forward_scores(wf))
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -566,11 +542,10 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     store the unrounded forecast rows once, derive the rounded forecasts and the MAPE scores
     from them, and return the scores."""
     root = store.tables_root(spark)
-    rows = store.replace_table(_forecast_rows(_ranked_features(spark, folder), with_forest=True),
-                               f"{root}/forecast_rows")
-    pred, scores = _report_from(spark.read.parquet(rows), with_forest=True)
-    store.replace_table(pred, f"{root}/forecast_predictions")
-    path = store.replace_table(scores, f"{root}/forecast_scores")
+    rows = spark.read.parquet(store.replace_table(
+        _forecast_rows(_ranked_features(spark, folder)), f"{root}/forecast_rows"))
+    store.replace_table(fc.rounded_predictions(rows), f"{root}/forecast_predictions")
+    path = store.replace_table(fc.walk_forward_scores(rows, MODELS), f"{root}/forecast_scores")
     return spark.read.parquet(path)
 
 
@@ -621,8 +596,8 @@ def refresh_all_tables(spark: SparkSession, folder: str, as_of: str = AS_OF,
     put("weekly_summary", summ.weekly_summary(sales))
     feat = put("forecast_features",
                feats.with_week_idx(feats.forecast_features(sales, _holidays(spark, folder))))
-    rows = put("forecast_rows", _forecast_rows(feat, with_forest=True))
-    put("forecast_report", packing.pack_forecast_report(*_report_from(rows, with_forest=True)))
+    rows = put("forecast_rows", _forecast_rows(feat))
+    put("forecast_report", packing.pack_forecast_report(fc.rounded_predictions(rows), fc.walk_forward_scores(rows, MODELS)))
     counts = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(counts, "table string, path string, n_rows bigint")
 

@@ -279,8 +279,8 @@ ORACLE_SQL: dict[str, str] = {
         FROM ws""",
     "daily_actuals": f"""{DAILY_SQL} SELECT shop_code, counter, date, weekday, week_num,
         actual_cups, actual_rev FROM daily""",
-    "join_actual_target": f"""{DAILY_SQL} SELECT shop_code, counter, date, actual_cups, actual_rev,
-        target_cups, target_rev FROM daily""",
+    "join_actual_target": f"""{DAILY_SQL} SELECT shop_code, counter, date, weekday, week_num,
+        actual_cups, actual_rev, target_cups, target_rev FROM daily""",
     "attainment": f"{DAILY_SQL} SELECT shop_code, counter, date, achieved_pct FROM daily",
     "attainment_band": f"""{DAILY_SQL} SELECT shop_code, counter, date, achieved_pct,
         CASE WHEN achieved_pct >= 100 THEN 'met' WHEN achieved_pct >= 80 THEN 'near' ELSE 'missed' END AS band

@@ -44,19 +44,21 @@ def _paths(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def _source(spark: SparkSession, source: str, pattern: str,
+def _source(spark: SparkSession, source: str, pattern: str | None,
             files_per_batch: int | None) -> DataFrame:
     """Landed rows, re-deliveries included."""
-    reader = spark.readStream.schema(SLOT_ENTRIES).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(SLOT_ENTRIES)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def run_daily_actuals(spark: SparkSession, source: str, pattern: str = "*.parquet",
+def run_daily_actuals(spark: SparkSession, source: str, pattern: str | None = None,
                       files_per_batch: int | None = None, name: str = "daily_actuals") -> str:
-    """Process every raw row now available in the landing folder ``source`` (files matching
-    ``pattern``) and return the daily table's folder. Runs again pick up only files that
+    """Process every raw row now available in the landing folder ``source`` (all files, or
+    those whose names match ``pattern``) and return the daily table's folder. Runs again pick up only files that
     arrived since the last run."""
     table, checkpoint = _paths(spark, f"{source}/{pattern}", name)
     qtable, qcheckpoint = _paths(spark, f"{source}/{pattern}", f"{name}_quarantine")
