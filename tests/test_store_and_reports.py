@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise.operators import forecast as fc
 from tillwise.operators import packing
 from tillwise.plans import queries as q
 from tillwise.sources import store
@@ -61,8 +62,8 @@ def test_refresh_all_tables_matches_the_standalone_jobs(spark, data_root, tables
     assert stored("daily_summary") == sorted(q.daily_summary(spark, folder).collect())
     assert stored("weekly_summary") == sorted(q.build_weekly_summary(spark, folder).collect())
     # The nightly report also carries the forest's forecasts and scores.
-    with_forest = packing.pack_forecast_report(
-        *q._report_inputs(q._ranked_features(spark, folder), with_forest=True))
+    rows = q._forecast_rows(q._ranked_features(spark, folder))
+    with_forest = packing.pack_forecast_report(fc.rounded_predictions(rows), fc.walk_forward_scores(rows, q.MODELS))
     assert stored("forecast_report") == sorted(with_forest.collect())
     assert all(r.n_rows == len(stored(name)) for name, r in log.items())
     again = {r.table: r.n_rows for r in q.refresh_all_tables(spark, folder).collect()}

@@ -12,6 +12,8 @@ Dropping copies is a shuffle on ``entry_id``, which spreads evenly whatever the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,6 +138,11 @@ def ingest_sales(raw: DataFrame) -> DataFrame:
     return ingest_rows(distinct_entries(raw))
 
 
+def known_before(sales: DataFrame, day: str | dt.date) -> DataFrame:
+    """The sales rows that had landed before ``day`` began: the table as it was known then."""
+    return sales.where(F.col("loaded_at") < F.lit(str(day)).cast("timestamp_ntz"))
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Entries the ingest cannot place on a date: the raw row and the reason."""
     entries = distinct_entries(raw)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import SERIES
-from tillwise.functions import half_even, strip_ws
+from tillwise.functions import half_even, is_weekend, strip_ws
+from tillwise.operators.calendar import holiday_calendar, long_weekend_flags
 
 
 def weather_key(c: str = "weather") -> F.Column:
@@ -82,3 +83,38 @@ def adjusted_targets(targets: DataFrame, actuals: DataFrame, notes: DataFrame,
         half_even(F.col("target_cups") * hf * wf).alias("adjusted_cups"),
         half_even(F.col("target_rev") * hf * wf).alias("adjusted_rev"),
     )
+
+
+LONG_WEEKEND_DAYS = 3
+
+
+def external_factors(sales: DataFrame, notes: DataFrame, holidays: DataFrame) -> DataFrame:
+    """One row per shop and day with sales or a note: calendar flags and what the notes say.
+
+    The flags come from the calendar, not from the notes, and days off beyond the days with rows
+    count for a long weekend. Each of weather, event, school holiday and special day is the last
+    one entered that is not blank, whatever the other cells of its note; the notes themselves are
+    joined in the order in which they were entered."""
+    def text(c: str) -> F.Column:
+        stripped = strip_ws(c)
+        return F.when(stripped != "", stripped)
+
+    def last(value: F.Column) -> F.Column:
+        return F.max(F.when(value.isNotNull(), F.struct("entered_at", "note_id", value.alias("value"))))["value"]
+
+    by_day = notes.groupBy("shop_code", F.col("note_date").alias("date")).agg(
+        last(F.lower(text("weather"))).alias("weather"), last(text("nearby_event")).alias("nearby_event"),
+        last(F.col("school_holiday")).alias("school_holiday"), last(text("special_day")).alias("special_day"),
+        # Copies of a note are equal and fall together in the set.
+        F.array_sort(F.collect_set(F.when(text("note").isNotNull(), F.struct(
+            "entered_at", "note_id", text("note").alias("text"))))).alias("_notes"))
+    rows = sales.select("shop_code", "date").distinct().join(by_day, ["shop_code", "date"], "full")
+    around = F.explode(F.array(F.date_sub("date", LONG_WEEKEND_DAYS - 1), F.date_add("date", LONG_WEEKEND_DAYS - 1)))
+    dates = rows.select("date").distinct()
+    runs = long_weekend_flags(dates.select(around.alias("date")), holidays, LONG_WEEKEND_DAYS)
+    days = (dates.join(runs.select("date", "is_long_weekend"), "date")
+            .join(holiday_calendar(holidays).select("date", F.lit(1).alias("is_holiday")), "date", "left"))
+    return rows.join(days, "date").select(
+        "shop_code", "date", is_weekend("date").alias("is_weekend"), F.coalesce("is_holiday", F.lit(0)).alias("is_holiday"),
+        "is_long_weekend", "weather", "nearby_event", "school_holiday", "special_day",
+        F.when(F.size("_notes") > 0, F.array_join("_notes.text", "\n")).alias("note"))

@@ -192,3 +192,26 @@ def daily_peak_slot(sales: DataFrame) -> DataFrame:
     best = (sales.groupBy(*SERIES, "date")
             .agg(F.min_by(F.struct("time", "cups", "revenue", "entry_id"), key).alias("b")))
     return best.select(*SERIES, "date", "b.time", "b.cups", "b.revenue", "b.entry_id")
+
+
+def weekly_report(daily: DataFrame, weekly: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per series and week, the report to send out, from the stored daily and weekly summaries:
+    results against target, change, peak slot, days in each attainment band, best day (ties to
+    the earlier) and the names of the week's holidays in order of date."""
+    bands = attainment_band(daily.withColumn("week_start", week_start("date")))
+    best = F.min(F.when(F.col("achieved_pct").isNotNull(), F.struct((-F.col("achieved_pct")).alias("neg"), "date")))
+    days = bands.groupBy(*SERIES, "week_start").agg(
+        *[F.count_if(F.col("band") == band).alias(f"days_{band}") for band in ("met", "near", "missed")],
+        best["date"].alias("best_date"))
+    kpis = week_kpis(daily)
+    change = week_over_week(kpis).select(*SERIES, "week_start", "rev_change")
+    names = (holidays.groupBy(week_start("holiday_date").alias("week_start"))
+             .agg(F.array_sort(F.collect_set(F.struct("holiday_date", "name"))).alias("_days"))
+             .select("week_start", F.array_join("_days.name", " / ").alias("holiday_names")))
+    key = [*SERIES, "week_start"]
+    return (kpis.join(change, key).join(days, key)
+            .join(weekly.select(*key, "avg_cups_per_hour", "peak_hour"), key, "left")
+            .join(names, "week_start", "left")
+            .select(*key, week_range("week_start").alias("week_range"), "revenue", "cups", "target_rev", "achieved_pct",
+                    "rev_change", "avg_cups_per_hour", "peak_hour", "days_met", "days_near", "days_missed", "best_date",
+                    F.coalesce("holiday_names", F.lit("")).alias("holiday_names")))

@@ -61,6 +61,23 @@ def daily_summary(sales: DataFrame, targets: DataFrame) -> DataFrame:
     return attainment(joined).select(*DAILY_SUMMARY_COLUMNS)
 
 
+FIGURES = ("actual_cups", "actual_rev", "target_cups", "target_rev")
+
+
+def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Days of the daily summary ``new`` that ``old`` lacks ('added') or has with other figures
+    ('restated'), with the figures of both. Put into ``old`` by key, they give ``new``."""
+    figures = [*FIGURES, "achieved_pct"]
+    before = old.select(*SERIES, "date", F.struct(*figures).alias("_old"))
+    both = new.select(*SERIES, "date", F.struct(*figures).alias("_new")).join(before, [*SERIES, "date"], "left")
+    same = F.lit(True)
+    for c in FIGURES:
+        same = same & F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))
+    return both.where(F.col("_old").isNull() | ~same).select(
+        *SERIES, "date", F.when(F.col("_old").isNull(), "added").otherwise("restated").alias("change"),
+        *[F.col(f"_{side}.{c}").alias(f"{side}_{c}") for c in figures for side in ("old", "new")])
+
+
 def daily_targets_of(targets: DataFrame) -> DataFrame:
     return (targets.groupBy(*SERIES, "date")
             .agg(F.sum("target_cups").alias("target_cups"),

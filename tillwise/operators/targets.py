@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise import SERIES
 from tillwise.functions import half_even, iso_week_label, parse_mixed_date, strip_ws
+from tillwise.operators.ingest import known_before
 
 LAGS = (7, 14)
 FRESH_DAYS = 14
@@ -168,14 +169,23 @@ def upsert_targets(scanned: DataFrame) -> DataFrame:
         .select(*SERIES, "date", "week_num", "time", "target_cups", "target_rev", "row_no")
 
 
-def merge_targets(new: DataFrame, scanned: DataFrame) -> DataFrame:
+def merge_targets(new: DataFrame, scanned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Upsert new targets into stored ones: per key a new target wins, else the stored row
-    with the largest ``row_no``; stored keys without a new target are kept."""
-    fresh = new.select(*TARGET_COLUMNS, F.lit(1).alias("_is_new"),
+    with the largest ``row_no``; stored keys without a new target are kept. The columns ``carry``
+    of both tables come along from the winning row."""
+    fresh = new.select(*TARGET_COLUMNS, *carry, F.lit(1).alias("_is_new"),
                        F.lit(None).cast("long").alias("row_no"))
-    old = scanned.select(*TARGET_COLUMNS, F.lit(0).alias("_is_new"), "row_no")
+    old = scanned.select(*TARGET_COLUMNS, *carry, F.lit(0).alias("_is_new"), "row_no")
     both = fresh.unionByName(old)
     win = (both.groupBy(*TARGET_KEY)
-           .agg(F.max_by(F.struct("week_num", "target_cups", "target_rev"),
+           .agg(F.max_by(F.struct("week_num", "target_cups", "target_rev", *carry),
                          F.struct("_is_new", "row_no")).alias("w")))
-    return win.select(*SERIES, "date", "w.week_num", "time", "w.target_cups", "w.target_rev")
+    return win.select(*SERIES, "date", "w.week_num", "time", "w.target_cups", "w.target_rev", *[f"w.{c}" for c in carry])
+
+
+def planned_targets(sales: DataFrame, planned_on: str | dt.date) -> DataFrame:
+    """The slot targets that a run on ``planned_on`` computes from the rows landed before that
+    day, with the day as ``planned_on``."""
+    known = known_before(sales, planned_on)
+    return (slot_targets(known, target_calendar(known, planned_on))
+            .withColumn("planned_on", _date(planned_on)))

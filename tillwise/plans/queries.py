@@ -19,7 +19,7 @@ from tillwise.operators import calendar as cal
 from tillwise.operators import features as feats
 from tillwise.operators import forecast as fc
 from tillwise.operators import ingest as ing
-from tillwise.operators import notes, packing, quality, rollups, trees
+from tillwise.operators import notes, packing, planning, quality, rollups, trees
 from tillwise.operators import reports as rep
 from tillwise.operators import summaries as summ
 from tillwise.operators import targets as tg
@@ -606,3 +606,71 @@ def daily_summary(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataF
     """Per series and sales date, actual cups and revenue against the day's target, with
     attainment. Only the shared clean sales table is stored, where a shared folder is set."""
     return _daily_summary(spark, folder, as_of)
+
+
+# Planning and change reports ------------------------------------------------------------------
+
+PLANNING_DATES = ("2026-06-10", "2026-06-17", "2026-06-24", "2026-07-01")
+LAST_REFRESH = "2026-06-22"
+
+
+def weekly_target_runs(spark: SparkSession, folder: str, dates: tuple[str, ...] = PLANNING_DATES,
+                       previous: str | None = None) -> DataFrame:
+    """Run the target refresh on each of ``dates``, as the shops do every week.
+
+    A run knows only the rows that had landed by its date and merges its targets into the table
+    that the run before it wrote, so a failed run leaves that table intact. ``planned_on`` names
+    the run that wrote a target last; it is null for targets of the stored sheet. ``previous`` is
+    the path of an earlier run's table, to go on from instead of the sheet."""
+    sales = load_sales(spark, folder)
+    kept = _kept_targets(spark, folder, previous)
+    if previous is None:
+        kept = kept.withColumn("planned_on", F.lit(None).cast("date"))
+    for date in dates:
+        merged = tg.merge_targets(tg.planned_targets(sales, date), kept, carry=("planned_on",))
+        previous = store.replace_table(merged, f"{store.tables_root(spark)}/planned_targets")
+        kept = _kept_targets(spark, folder, previous)
+    return kept.select(*tg.TARGET_KEY, "week_num", "target_cups", "target_rev", "planned_on")
+
+
+def daily_summary_changes(spark: SparkSession, folder: str, since: str = LAST_REFRESH, as_of: str = AS_OF) -> DataFrame:
+    """Days of the daily summary that rows landed since a refresh have added or restated."""
+    sales = load_sales(spark, folder)
+    known = ing.known_before(sales, since)
+    return summ.summary_changes(summ.daily_summary(known, _targets(spark, folder, as_of, known)),
+                                summ.daily_summary(sales, _targets(spark, folder, as_of, sales)))
+
+
+def next_week_forecast(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Forecast every slot of next week with the model that did best in its series' own backtest.
+
+    Backtest and forecast come from one run of all models, kept as a table of cells. The forecast
+    is written as a new version of its table and returned."""
+    root = store.tables_root(spark)
+    feat = _ranked_features(spark, folder)
+    monday = F.next_day(F.lit(as_of).cast("date"), "Mon")
+    coming = _targets(spark, folder, as_of).where(F.col("date").between(monday, F.date_add(monday, 6)))
+    slots = spark.read.parquet(store.replace_table(
+        planning.coming_slots(feat, coming, _holidays(spark, folder)), f"{root}/next_week_slots"))
+    forecasts = spark.read.parquet(store.replace_table(
+        planning.forecasts_with_next_week(feat, slots), f"{root}/cell_forecasts"))
+    scores = fc.walk_forward_scores(fc.attach(feat, forecasts), MODELS)
+    path = store.replace_table(planning.next_week_forecast(slots, forecasts, scores), f"{root}/next_week_forecast")
+    return spark.read.parquet(path)
+
+
+def new_branch_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast each series' first two weeks from what the other shops sold before."""
+    return planning.new_branch_forecast(feats.positive_sales(load_sales(spark, folder)))
+
+
+def build_external_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table of external factors per shop and day, replacing the previous one."""
+    factors = notes.external_factors(load_sales(spark, folder), read_day_notes(spark, folder), _holidays(spark, folder))
+    return spark.read.parquet(store.replace_table(factors, f"{store.tables_root(spark)}/external_factors"))
+
+
+def weekly_report(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Write the daily and weekly summaries, then draw up the weekly report from them alone."""
+    return rep.weekly_report(build_daily_summary(spark, folder, as_of), build_weekly_summary(spark, folder),
+                             _holidays(spark, folder))

@@ -463,3 +463,105 @@ ORACLE_SQL.update({
                       AND x.week_start < t.week_start)) AS forecast
         FROM p t WHERE t.week_start = t.last_week""",
 })
+
+# Statements over the table as it was known on an earlier day, and over the runs of the shops.
+SUMMARY_FIGURES = ("actual_cups", "actual_rev", "target_cups", "target_rev", "achieved_pct")
+
+
+def _as_known(sql: str, day: str) -> str:
+    """The statement over the rows that had landed before ``day``."""
+    return sql.replace("FROM slot_entries", f"FROM (SELECT * FROM slot_entries WHERE loaded_at < TIMESTAMP '{day}')")
+
+
+DAILY_SUMMARY_CHANGES_SQL = f"""
+SELECT n.shop_code, n.counter, n.date, CASE WHEN o.date IS NULL THEN 'added' ELSE 'restated' END AS change,
+  {", ".join(f"o.{c} AS old_{c}, n.{c} AS new_{c}" for c in SUMMARY_FIGURES)}
+FROM ({DAILY_SQL} SELECT * FROM daily) n
+LEFT JOIN ({_as_known(DAILY_SQL, "2026-06-22")} SELECT * FROM daily) o USING (shop_code, counter, date)
+WHERE o.date IS NULL OR ({" OR ".join(f"o.{c} <> n.{c}" for c in SUMMARY_FIGURES[:4])})"""
+
+
+def _target_run(day: str) -> str:
+    run = _as_known(SLOT_TARGETS_SQL, day).replace("2026-07-01", day)
+    return f"SELECT *, DATE '{day}' AS planned_on FROM ({run} SELECT * FROM slot_targets)"
+
+
+WEEKLY_TARGET_RUNS_SQL = f"""
+WITH {UPSERTED_TARGETS_SQL.strip()},
+runs AS (
+  {" UNION ALL ".join(map(_target_run, ("2026-06-10", "2026-06-17", "2026-06-24", "2026-07-01")))}
+  UNION ALL SELECT shop_code, counter, date, week_num, time, target_cups, target_rev, NULL FROM upserted)
+SELECT shop_code, counter, date, time, week_num, target_cups, target_rev, planned_on FROM runs
+QUALIFY row_number() OVER (PARTITION BY shop_code, counter, date, time ORDER BY planned_on DESC NULLS LAST) = 1"""
+
+NEW_BRANCH_FORECAST_SQL = f"""
+WITH {SALES_SQL.strip()},
+pos AS (SELECT *, isodow(date) AS wd FROM wsales WHERE revenue > 0),
+first_weeks AS (SELECT DISTINCT shop_code, counter, week_start FROM pos
+  QUALIFY dense_rank() OVER (PARTITION BY shop_code, counter ORDER BY week_start) <= 2),
+days AS (SELECT shop_code, date, wd, hour, sum(revenue) AS s, count(*) AS n FROM pos GROUP BY ALL),
+asked AS (SELECT DISTINCT shop_code, week_start, wd, hour FROM pos JOIN first_weeks USING (shop_code, counter, week_start)),
+means AS (
+  SELECT a.shop_code, a.week_start, a.wd, a.hour, sum(d.s) AS all_s, sum(d.n) AS all_n,
+    sum(d.s) FILTER (WHERE d.wd = a.wd AND d.hour = a.hour) AS cell_s,
+    sum(d.n) FILTER (WHERE d.wd = a.wd AND d.hour = a.hour) AS cell_n
+  FROM asked a JOIN days d ON d.shop_code <> a.shop_code AND d.date < a.week_start GROUP BY ALL)
+SELECT p.entry_id, p.shop_code, p.counter, p.date, p.time, p.revenue AS actual,
+  coalesce(m.cell_s / m.cell_n, m.all_s / m.all_n) AS forecast,
+  CAST(coalesce(m.cell_n, m.all_n, 0) AS BIGINT) AS n_source
+FROM pos p JOIN first_weeks f USING (shop_code, counter, week_start)
+LEFT JOIN means m ON m.shop_code = p.shop_code AND m.week_start = p.week_start AND m.wd = p.wd
+  AND m.hour IS NOT DISTINCT FROM p.hour"""
+
+
+def _last_entered(value: str) -> str:
+    return f"arg_max({value}, (entered_at, note_id)) FILTER (WHERE {value} IS NOT NULL)"
+
+
+def _cell(name: str) -> str:
+    return f"nullif(regexp_replace({name}, {EDGE_SPACE}, '', 'g'), '')"
+
+
+EXTERNAL_FACTORS_SQL = f"""
+WITH {SALES_SQL.strip()},
+cells AS (SELECT DISTINCT note_id, shop_code, note_date AS date, entered_at, school_holiday, lower({_cell("weather")}) AS weather,
+  {_cell("nearby_event")} AS nearby_event, {_cell("special_day")} AS special_day, {_cell("note")} AS note FROM day_notes),
+noted AS (SELECT shop_code, date, {", ".join(f"{_last_entered(c)} AS {c}" for c in ("weather", "nearby_event", "school_holiday", "special_day"))},
+  string_agg(note, chr(10) ORDER BY entered_at, note_id) AS note FROM cells GROUP BY ALL),
+days AS (SELECT DISTINCT shop_code, date FROM sales UNION SELECT shop_code, date FROM noted),
+span AS (SELECT CAST(unnest(generate_series(DATE '2022-12-01', DATE '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS date),
+off AS (SELECT date, isodow(date) >= 6 OR date IN (SELECT holiday_date FROM holidays) AS off FROM span),
+around AS (SELECT date, off AND (lag(off, 1) OVER w AND lag(off, 2) OVER w OR lag(off, 1) OVER w AND lead(off, 1) OVER w
+  OR lead(off, 1) OVER w AND lead(off, 2) OVER w) AS long FROM off WINDOW w AS (ORDER BY date))
+SELECT d.shop_code, d.date, CAST(isodow(d.date) >= 6 AS INTEGER) AS is_weekend,
+  CAST(d.date IN (SELECT holiday_date FROM holidays) AS INTEGER) AS is_holiday, CAST(a.long AS INTEGER) AS is_long_weekend,
+  n.weather, n.nearby_event, n.school_holiday, n.special_day, n.note
+FROM days d JOIN around a USING (date) LEFT JOIN noted n USING (shop_code, date)"""
+
+WEEKLY_REPORT_SQL = f"""
+{DAILY_SQL},
+{WEEKLY_SQL.strip().removeprefix("WITH").strip().removeprefix(SALES_SQL.strip()).strip().removeprefix(",")},
+d AS (SELECT *, date - CAST(isodow(date) - 1 AS INTEGER) AS monday FROM daily),
+k AS (SELECT shop_code, counter, monday AS week_start, CAST(sum(actual_rev) AS BIGINT) AS revenue,
+  CAST(sum(actual_cups) AS BIGINT) AS cups, CAST(sum(target_rev) AS BIGINT) AS target_rev,
+  count(*) FILTER (WHERE achieved_pct >= 100) AS days_met,
+  count(*) FILTER (WHERE achieved_pct >= 80 AND achieved_pct < 100) AS days_near,
+  count(*) FILTER (WHERE achieved_pct IS NULL OR achieved_pct < 80) AS days_missed,
+  (SELECT x.date FROM d x WHERE x.shop_code = d.shop_code AND x.counter = d.counter AND x.monday = d.monday
+    AND x.achieved_pct IS NOT NULL ORDER BY x.achieved_pct DESC, x.date LIMIT 1) AS best_date
+  FROM d GROUP BY shop_code, counter, monday)
+SELECT k.shop_code, k.counter, k.week_start, strftime(k.week_start, '%m/%d') || '–' || strftime(k.week_start + 6, '%m/%d') AS week_range,
+  k.revenue, k.cups, k.target_rev, {_pct("k.revenue", "k.target_rev")} AS achieved_pct,
+  k.revenue - lag(k.revenue) OVER (PARTITION BY k.shop_code, k.counter ORDER BY k.week_start) AS rev_change,
+  coalesce({_tenths("w.actual_cups", "w.active")}, 0.0) AS avg_cups_per_hour, p.peak_hour, days_met, days_near, days_missed, best_date,
+  coalesce((SELECT string_agg(name, ' / ' ORDER BY holiday_date, name) FROM (SELECT DISTINCT holiday_date, name FROM holidays) h
+    WHERE h.holiday_date BETWEEN k.week_start AND k.week_start + 6), '') AS holiday_names
+FROM k JOIN weeks w USING (shop_code, counter, week_start) LEFT JOIN peaks p USING (shop_code, counter, week_start)"""
+
+ORACLE_SQL |= {
+    "daily_summary_changes": DAILY_SUMMARY_CHANGES_SQL,
+    "weekly_target_runs": WEEKLY_TARGET_RUNS_SQL,
+    "new_branch_forecast": NEW_BRANCH_FORECAST_SQL,
+    "build_external_factors": EXTERNAL_FACTORS_SQL,
+    "weekly_report": WEEKLY_REPORT_SQL,
+}
