@@ -147,3 +147,19 @@ def test_many_small_batches_leave_few_slices_to_read(spark, tmp_path, tables_dir
     assert [path.split("/")[-2].split("=")[0] for path in slices] == ["epoch", "whole"]
     got = {r.date.day: (r.actual_cups, r.actual_rev, r.n_rows) for r in read_daily_actuals(spark, table).collect()}
     assert got == {1: (10, 50, 5)} | {10 + n: (2, 10, 1) for n in range(5)}
+
+
+def test_stream_reads_every_file_of_a_table(spark, data_root, tables_dir, tmp_path):
+    rows = pq.read_table(f"{data_root}/sf0.001/slot_entries.parquet")
+    folder = tmp_path / "in" / "slot_entries.parquet"
+    folder.mkdir(parents=True)
+    pq.write_table(rows.slice(0, 3000), folder / "part-0.parquet")
+    pq.write_table(rows.slice(3000), folder / "part-1.parq")
+    streamed = q.stream_daily_actuals(spark, str(tmp_path / "in")).agg(F.sum("actual_cups"), F.sum("actual_rev")).first()
+    assert streamed == q.daily_actuals(spark, str(tmp_path / "in")).agg(F.sum("actual_cups"), F.sum("actual_rev")).first()
+
+
+def test_slice_reads_only_the_months_it_needs(spark, data_root, tables_dir, capsys):
+    q.slice_period(spark, f"{data_root}/sf0.001", "2026-05-28").explain()
+    plan = capsys.readouterr().out
+    assert "202605" in plan.partition("PartitionFilters")[2] and "202606" in plan.partition("PartitionFilters")[2]

@@ -12,6 +12,7 @@ from tillwise.functions.dates import (
     date_key,
     is_weekend,
     iso_week_label,
+    month_number,
     parse_mixed_date,
     week_start,
     weekday_num,
@@ -27,6 +28,7 @@ __all__ = [
     "is_weekend",
     "iso_week_label",
     "model_hour",
+    "month_number",
     "normalize_slot",
     "parse_mixed_date",
     "ratio_half_even",

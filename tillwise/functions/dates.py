@@ -52,3 +52,8 @@ def week_start(d: Column | str) -> Column:
 def date_key(d: Column | str) -> Column:
     """The date as ``yyyy/MM/dd`` text."""
     return F.date_format(_col(d), "yyyy/MM/dd")
+
+
+def month_number(c: Column | str) -> Column:
+    """Year and month as a whole number such as 202606."""
+    return (F.year(c) * 100 + F.month(c)).cast("int")

@@ -167,13 +167,16 @@ def coverage_profile(sales: DataFrame, min_days: int = 14, min_weeks: int = 3,
                      min_test_rows: int = 10) -> DataFrame:
     """Per series: rows, days, weeks and date range, with flags for a short history, fewer
     than ``min_weeks`` weeks with positive revenue, and a thin last positive week."""
-    s = sales.withColumn("week_start", week_start("date"))
-    base = s.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("date").alias("n_days"),
-        F.countDistinct("week_start").alias("n_weeks"), F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"))
-    pos_weeks = (s.where(F.col("revenue") > 0).groupBy(*SERIES, "week_start")
-                 .agg(F.count(F.lit(1)).alias("n")))
+    # One row per series and day, then one per week: no count of distinct values over sales rows.
+    days = (sales.groupBy(*SERIES, "date").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("revenue") > 0).alias("positive")))
+    weeks = days.groupBy(*SERIES, week_start("date").alias("week_start")).agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_days"), F.sum("positive").alias("n"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    base = weeks.groupBy(*SERIES).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_days").alias("n_days"),
+        F.count(F.lit(1)).alias("n_weeks"), F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"))
+    pos_weeks = weeks.where(F.col("n") > 0)
     pos = pos_weeks.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("_pos_weeks"),
         F.max_by("n", "week_start").alias("_last_n"))

@@ -10,11 +10,13 @@ Defaults for the planning date and report periods are parameters of each functio
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import SERIES
-from tillwise.functions import half_even
+from tillwise.functions import half_even, month_number
 from tillwise.operators import calendar as cal
 from tillwise.operators import features as feats
 from tillwise.operators import forecast as fc
@@ -40,9 +42,12 @@ def _path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def load_sales(spark: SparkSession, folder: str) -> DataFrame:
+def load_sales(spark: SparkSession, folder: str, between: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Cleaned sales rows of the folder's ``slot_entries``, the input of every sales job.
 
+    The table is stored by month. With ``between``, a first and a last date, only the folders of
+    these months are read; rows of other days in them come along.
+
     The clean table is written once per version of the raw files to the shared tables
     folder and read back from there, so jobs share one ingest, and their scans read many
     evenly sized files instead of re-parsing the raw text in every branch of a plan. A session
@@ -52,7 +57,12 @@ def load_sales(spark: SparkSession, folder: str) -> DataFrame:
 
     if not store.has_tables_root(spark):
         return clean()
-    return store.derived_table(spark, [_path(folder, "slot_entries")], "sales", clean)
+    sales = store.derived_table(
+        spark, [_path(folder, "slot_entries")], "sales",
+        lambda: clean().withColumn("month", month_number("date")).hint("rebalance", "month"), partition_by=["month"])
+    if between:
+        sales = sales.where(F.col("month").between(*[d.year * 100 + d.month for d in between]))
+    return sales.drop("month")
 
 
 def _targets(spark: SparkSession, folder: str, as_of: str = AS_OF,
@@ -80,11 +90,12 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.parse_dates(ing.distinct_entries(read_slot_entries(spark, folder)))
+    return ing.parse_dates(ing.distinct_entries(read_slot_entries(spark, folder).select("entry_id", "Date")))
 
 
 def coerce_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.coerce_measures(ing.distinct_entries(read_slot_entries(spark, folder)))
+    return ing.coerce_measures(ing.distinct_entries(
+        read_slot_entries(spark, folder).select("entry_id", "order_counts", "cups", "revenues")))
 
 
 def normalize_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,8 +270,15 @@ def weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return rep.weekly_trend(load_sales(spark, folder))
 
 
-def day_card(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    return rep.day_card(_daily_summary(spark, folder, as_of), _holidays(spark, folder))
+def day_card(spark: SparkSession, folder: str) -> DataFrame:
+    """The card of each series' latest sales day, from the rows of that day and of those that its
+    targets rest on."""
+    sales = load_sales(spark, folder)
+    last = sales.groupBy(*SERIES).agg(F.max("date").alias("date"))
+    needed = last.select(*SERIES, F.explode(F.array("date", *[F.date_sub("date", lag) for lag in tg.LAGS])).alias("date"))
+    rows = sales.join(needed, [*SERIES, "date"], "left_semi")
+    daily = summ.daily_summary(rows.join(last, [*SERIES, "date"], "left_semi"), tg.slot_targets(rows, last))
+    return rep.day_card(daily, _holidays(spark, folder))
 
 
 def day_slot_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +294,8 @@ def latest_period(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataF
 
 
 def slice_period(spark: SparkSession, folder: str, week_start_date: str = "2026-06-15") -> DataFrame:
-    return rep.slice_period(load_sales(spark, folder), week_start_date)
+    first = dt.date.fromisoformat(week_start_date)
+    return rep.slice_period(load_sales(spark, folder, (first, first + dt.timedelta(days=6))), first)
 
 
 def distinct_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,10 +154,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 # Part of the key of every derived table: raise it whenever the code that derives one changes.
-DERIVED_VERSION = 2
+DERIVED_VERSION = 3
 
 
-def derived_table(spark: SparkSession, sources: list[str], name: str, build) -> DataFrame:
+def derived_table(spark: SparkSession, sources: list[str], name: str, build,
+                  partition_by: list[str] | None = None) -> DataFrame:
     """The table ``build()`` derives from the files at ``sources``, written once per version
     of those files and of this library under the shared tables folder, and read back by every
     later job."""
@@ -165,5 +166,5 @@ def derived_table(spark: SparkSession, sources: list[str], name: str, build) ->
     table_dir = f"{tables_root(spark)}/derived/{name}-{key}"
     path = current_version(spark, table_dir)
     if path is None:
-        path = replace_table(build(), table_dir)
+        path = replace_table(build(), table_dir, partition_by=partition_by)
     return spark.read.parquet(path)
