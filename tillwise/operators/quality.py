@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import SERIES
@@ -30,3 +30,33 @@ def repeated_slot_report(sales: DataFrame) -> DataFrame:
                  F.min("entry_id").alias("first_entry_id"),
                  F.max("entry_id").alias("last_entry_id"))
             .where(F.col("n_entries") >= 2))
+
+
+FULL_HOUR = r"^([01][0-9]|2[0-3]):00$"
+
+
+def unkeyed_gaps(sales: DataFrame, shops: DataFrame) -> DataFrame:
+    """Runs of opening hours that nobody keyed, between two that were, over nights and whole days.
+
+    A shop opens every day from its first to its last slot; closed hours are keyed as 0, so they
+    are missed like any other. Opening hours are numbered through, day after day: a gap is a jump
+    in the numbers of a series' keyed hours. Shops without a usable pair of slots give no rows."""
+    opening = shops.where(F.col("first_slot").rlike(FULL_HOUR) & F.col("last_slot").rlike(FULL_HOUR)).select(
+        "shop_code", F.substring("first_slot", 1, 2).cast("int").alias("opens"),
+        F.substring("last_slot", 1, 2).cast("int").alias("closes")).where(F.col("opens") <= F.col("closes"))
+    per_day = F.col("closes") - F.col("opens") + 1
+    keyed = (sales.select(*SERIES, "date", "hour").distinct().join(opening, "shop_code")
+             .where(F.col("hour").between(F.col("opens"), F.col("closes")))
+             .select(*SERIES, "opens", per_day.alias("per_day"),
+                     (F.unix_date("date") * per_day + F.col("hour") - F.col("opens")).cast("long").alias("number")))
+    before = F.lag("number").over(Window.partitionBy(*SERIES).orderBy("number"))
+    gaps = keyed.withColumn("before", before).where(F.col("number") - F.col("before") > 1)
+
+    def slot(number: F.Column, name: str) -> list[F.Column]:
+        hour = F.pmod(number, F.col("per_day"))
+        day = ((number - hour) / F.col("per_day")).cast("int")
+        return [F.date_from_unix_date(day).alias(f"{name}_date"),
+                F.format_string("%02d:00", hour + F.col("opens")).alias(f"{name}_time")]
+
+    return gaps.select(*SERIES, *slot(F.col("before") + 1, "from"), *slot(F.col("number") - 1, "to"),
+                       (F.col("number") - F.col("before") - 1).alias("n_slots"))

@@ -66,3 +66,34 @@ def staffing_needs(targets: DataFrame, shops: DataFrame, from_date: str | dt.dat
              .otherwise(F.ceil(F.col("target_cups") / F.col("capacity"))))
     return joined.select("shop_code", "date", "time", "target_cups", "capacity",
                          staff.cast("long").alias("staff"))
+
+
+YEAR_DAYS = 364
+
+
+def revenue_bridge(actuals: DataFrame) -> DataFrame:
+    """Per week, how the chain's revenue came about from that of the same week last year, 52 weeks
+    before: the change in shops that sold in both, plus new shops, minus lost ones.
+
+    Every shop week counts twice, for its own week and as last year's of the week a year later, so
+    both meet by grouping instead of a join. Weeks without any sales last year are left out."""
+    weeks = (actuals.groupBy("shop_code", week_start("date").alias("week_start"))
+             .agg(F.sum("actual_rev").alias("revenue")))
+    none = F.lit(None).cast("long")
+    both = (weeks.select("shop_code", "week_start", "revenue", none.alias("last_year"))
+            .unionByName(weeks.select("shop_code", F.date_add("week_start", YEAR_DAYS).alias("week_start"),
+                                      none.alias("revenue"), F.col("revenue").alias("last_year")))
+            .groupBy("shop_code", "week_start")
+            .agg(F.max("revenue").alias("revenue"), F.max("last_year").alias("last_year")))
+    now, then = F.col("revenue").isNotNull(), F.col("last_year").isNotNull()
+
+    def total(where: F.Column, value: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(where, F.col(value))), F.lit(0))
+
+    return (both.groupBy("week_start").agg(
+        total(now, "revenue").alias("revenue"), total(then, "last_year").alias("last_year"),
+        F.count_if(now & then).alias("n_same"), F.count_if(now & ~then).alias("n_new"), F.count_if(then & ~now).alias("n_lost"),
+        (total(now & then, "revenue") - total(now & then, "last_year")).alias("same_change"),
+        total(now & ~then, "revenue").alias("new_revenue"), total(then & ~now, "last_year").alias("lost_revenue"))
+        .where((F.col("n_same") + F.col("n_new") > 0) & (F.col("n_same") + F.col("n_lost") > 0))
+        .withColumn("same_growth_pct", ratio_half_even("same_change", F.col("last_year") - F.col("lost_revenue"))))

@@ -21,7 +21,7 @@ from tillwise.operators import calendar as cal
 from tillwise.operators import features as feats
 from tillwise.operators import forecast as fc
 from tillwise.operators import ingest as ing
-from tillwise.operators import notes, packing, planning, quality, rollups, trees
+from tillwise.operators import factor_backtests, notes, packing, planning, quality, rollups, smoothing, trees
 from tillwise.operators import reports as rep
 from tillwise.operators import summaries as summ
 from tillwise.operators import targets as tg
@@ -693,3 +693,37 @@ def weekly_report(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataF
     """Write the daily and weekly summaries, then draw up the weekly report from them alone."""
     return rep.weekly_report(build_daily_summary(spark, folder, as_of), build_weekly_summary(spark, folder),
                              _holidays(spark, folder))
+
+
+# Backtests of factors and trends, gaps and growth ---------------------------------------------
+
+def adjusted_target_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series and week, whether holiday and weather factors bring slot targets closer to the
+    revenue that came, with factors learned from earlier weeks alone."""
+    sales = load_sales(spark, folder)
+    factors = factor_backtests.learned_factors(notes.shop_days(summ.daily_actuals(sales)), read_day_notes(spark, folder),
+                                               cal.holiday_calendar(_holidays(spark, folder)))
+    return factor_backtests.adjusted_target_backtest(
+        feats.positive_sales(sales), _targets(spark, folder, sales=sales), factors)
+
+
+def external_factor_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series and test week, whether a forecast that knows weather, events and long weekends
+    comes closer than one that knows the calendar."""
+    external = notes.external_factors(load_sales(spark, folder), read_day_notes(spark, folder), _holidays(spark, folder))
+    return factor_backtests.external_factor_backtest(_ranked_features(spark, folder), external)
+
+
+def smoothed_daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue forecast by exponential smoothing, beside the summed seasonal-mean forecast."""
+    return smoothing.smoothed_daily_forecast(_ranked_features(spark, folder), daily_forecast_totals(spark, folder))
+
+
+def unkeyed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening hours that nobody keyed, for the shops to fill in before targets rest on them."""
+    return quality.unkeyed_gaps(load_sales(spark, folder), read_shops(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's chain revenue explained from last year's: same, new and lost shops."""
+    return rollups.revenue_bridge(summ.daily_actuals(load_sales(spark, folder)))

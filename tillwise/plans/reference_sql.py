@@ -558,7 +558,66 @@ SELECT k.shop_code, k.counter, k.week_start, strftime(k.week_start, '%m/%d') ||
     WHERE h.holiday_date BETWEEN k.week_start AND k.week_start + 6), '') AS holiday_names
 FROM k JOIN weeks w USING (shop_code, counter, week_start) LEFT JOIN peaks p USING (shop_code, counter, week_start)"""
 
+ADJUSTED_TARGET_BACKTEST_SQL = f"""
+{SLOT_TARGETS_SQL.strip()},
+days AS (SELECT shop_code, date, week_start, sum(rw) AS revenue FROM wsales GROUP BY ALL),
+weathers AS (SELECT DISTINCT shop_code, note_date AS date, lower({_cell("weather")}) AS weather FROM day_notes
+  WHERE {_cell("weather")} IS NOT NULL),
+feasts AS (SELECT DISTINCT holiday_date AS date FROM holidays),
+weeks AS (SELECT DISTINCT shop_code, week_start FROM days),
+usual AS (SELECT w.shop_code, w.week_start, avg(d.revenue) AS usual FROM weeks w
+  JOIN days d ON d.shop_code = w.shop_code AND d.date < w.week_start GROUP BY ALL),
+on_feasts AS (SELECT w.shop_code, w.week_start, avg(d.revenue) AS mean FROM weeks w
+  JOIN days d ON d.shop_code = w.shop_code AND d.date < w.week_start WHERE d.date IN (FROM feasts) GROUP BY ALL),
+in_weather AS (SELECT w.shop_code, w.week_start, n.weather, avg(d.revenue) AS mean FROM weeks w
+  JOIN days d ON d.shop_code = w.shop_code AND d.date < w.week_start
+  JOIN weathers n ON n.shop_code = d.shop_code AND n.date = d.date GROUP BY ALL),
+factors AS (SELECT d.shop_code, d.date,
+  coalesce(CASE WHEN u.usual > 0 AND d.date IN (FROM feasts) THEN f.mean / u.usual END, 1) *
+  coalesce((SELECT avg(i.mean) / u.usual FROM in_weather i JOIN weathers n ON n.shop_code = i.shop_code AND n.weather = i.weather
+    WHERE u.usual > 0 AND i.shop_code = d.shop_code AND i.week_start = d.week_start AND n.date = d.date), 1) AS factor
+  FROM days d LEFT JOIN usual u USING (shop_code, week_start) LEFT JOIN on_feasts f USING (shop_code, week_start)),
+scores AS (SELECT s.shop_code, s.counter, s.week_start, count(*) AS n_test,
+  avg(abs(s.revenue - t.target_rev) / s.revenue) * 100 AS target_mape,
+  avg(abs(s.revenue - t.target_rev * f.factor) / s.revenue) * 100 AS adjusted_mape
+  FROM wsales s JOIN slot_targets t USING (shop_code, counter, date, time) JOIN factors f USING (shop_code, date)
+  WHERE s.revenue > 0 GROUP BY ALL)
+SELECT *, round_even(target_mape - adjusted_mape, 1) AS gain FROM scores"""
+
+UNKEYED_GAPS_SQL = f"""
+WITH {SALES_SQL.strip()},
+opening AS (SELECT shop_code, CAST(left(first_slot, 2) AS INTEGER) AS opens, CAST(left(last_slot, 2) AS INTEGER) AS closes
+  FROM shops WHERE regexp_full_match(first_slot, '([01][0-9]|2[0-3]):00') AND regexp_full_match(last_slot, '([01][0-9]|2[0-3]):00')),
+spans AS (SELECT shop_code, counter, opens, closes, min(date) AS lo, max(date) AS hi FROM sales JOIN opening USING (shop_code) GROUP BY ALL),
+due AS (SELECT shop_code, counter, CAST(d.day AS DATE) AS date, h.hour FROM spans,
+  LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS day) d,
+  LATERAL (SELECT unnest(range(opens, closes + 1)) AS hour) h),
+marked AS (SELECT *, EXISTS (SELECT 1 FROM sales s WHERE s.shop_code = due.shop_code AND s.counter = due.counter
+  AND s.date = due.date AND s.hour = due.hour) AS keyed FROM due),
+runs AS (SELECT *, count(*) FILTER (WHERE keyed) OVER (PARTITION BY shop_code, counter ORDER BY date, hour) AS run,
+  count(*) FILTER (WHERE keyed) OVER (PARTITION BY shop_code, counter) AS all_keyed FROM marked)
+SELECT shop_code, counter, min(date) AS from_date, lpad(CAST(arg_min(hour, (date, hour)) AS VARCHAR), 2, '0') || ':00' AS from_time,
+  max(date) AS to_date, lpad(CAST(arg_max(hour, (date, hour)) AS VARCHAR), 2, '0') || ':00' AS to_time, count(*) AS n_slots
+FROM runs WHERE NOT keyed AND run BETWEEN 1 AND all_keyed - 1 GROUP BY shop_code, counter, run"""
+
+REVENUE_BRIDGE_SQL = f"""
+WITH {SALES_SQL.strip()},
+weeks AS (SELECT shop_code, week_start, sum(rw) AS revenue FROM wsales GROUP BY ALL),
+pairs AS (SELECT coalesce(n.week_start, o.week_start + 364) AS week_start, n.revenue AS now, o.revenue AS past
+  FROM weeks n FULL JOIN weeks o ON o.shop_code = n.shop_code AND o.week_start + 364 = n.week_start),
+sums AS (SELECT week_start, CAST(sum(now) AS BIGINT) AS revenue, CAST(sum(past) AS BIGINT) AS last_year,
+  count(*) FILTER (WHERE now IS NOT NULL AND past IS NOT NULL) AS n_same,
+  count(*) FILTER (WHERE past IS NULL) AS n_new, count(*) FILTER (WHERE now IS NULL) AS n_lost,
+  CAST(coalesce(sum(now - past), 0) AS BIGINT) AS same_change,
+  CAST(coalesce(sum(now) FILTER (WHERE past IS NULL), 0) AS BIGINT) AS new_revenue,
+  CAST(coalesce(sum(past) FILTER (WHERE now IS NULL), 0) AS BIGINT) AS lost_revenue
+  FROM pairs GROUP BY week_start HAVING count(now) > 0 AND count(past) > 0)
+SELECT *, {_pct("same_change", "(last_year - lost_revenue)")} AS same_growth_pct FROM sums"""
+
 ORACLE_SQL |= {
+    "adjusted_target_backtest": ADJUSTED_TARGET_BACKTEST_SQL,
+    "unkeyed_gaps": UNKEYED_GAPS_SQL,
+    "revenue_bridge": REVENUE_BRIDGE_SQL,
     "daily_summary_changes": DAILY_SUMMARY_CHANGES_SQL,
     "weekly_target_runs": WEEKLY_TARGET_RUNS_SQL,
     "new_branch_forecast": NEW_BRANCH_FORECAST_SQL,
