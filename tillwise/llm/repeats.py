@@ -69,11 +69,27 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     powers = _powers(len(data))
                 found.append(anchors(np.frombuffer(data, np.uint8), powers))
             counts = [len(at) for at, _ in found]
-            yield pd.DataFrame({"doc": part["doc"].repeat(counts), "key": part["key"].repeat(counts),
-                                "at": np.concatenate([at for at, _ in found]),
+            yield pd.DataFrame({"doc": part["doc"].repeat(counts), "at": np.concatenate([at for at, _ in found]),
                                 "gram": np.concatenate([gram for _, gram in found])})
 
 
+def _twice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of rows sorted by gram, those whose gram stands in a row beside them. The first and the last
+    row stay as well, since their grams may go on in the partitions before and behind."""
+    held, held_stays = None, True
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        grams = rows["gram"].to_numpy()
+        same = grams[1:] == grams[:-1]
+        stays = np.concatenate(([held_stays], same)) | np.concatenate((same, [False]))
+        yield rows.loc[stays[:-1].nonzero()[0], ["doc", "at"]]
+        held, held_stays = rows.iloc[-1:].reset_index(drop=True), bool(stays[-1])
+    if held is not None:
+        yield held[["doc", "at"]]
+
+
 def _reach(at: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """For each anchor, how far back windows may start: behind the nearest smaller anchor before
     it, or as far as they still contain the anchor."""
@@ -209,21 +225,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                     .select("doc", "key").distinct(), "later-copies")
     own = ["doc", "key"]
     texts = rows.where(F.length("data") >= LENGTH).select(*own, "data").join(copies, own, "left_anti")
-    found = stored(texts.mapInPandas(_find_anchors, "doc long, key long, at long, gram long"), "anchors")
-    # Rows repeated in full are one place.
-    at = F.xxhash64(*own, "at")
-    twice = found.groupBy("gram").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a != b").select("gram")
-    repeated = found.join(twice, "gram").groupBy(*own).agg(F.collect_set("at").alias("anchors"))
-    around = texts.dropDuplicates(own).join(repeated, own).mapInPandas(
+    found = stored(texts.mapInPandas(_find_anchors, "doc long, at int, gram long"), "anchors")
+    # Ranges of (gram, doc) are even however often a gram stands in the corpus. Texts that share an
+    # id share their places, and a few of these are not repeated: both only add to what is compared.
+    repeated = (found.repartitionByRange("gram", "doc").sortWithinPartitions("gram").mapInPandas(_twice, "doc long, at int")
+                .groupBy("doc").agg(F.collect_set("at").alias("anchors")))
+    around = texts.join(repeated, "doc").mapInPandas(
         _surroundings, "gram long, doc long, key long, start long, anchor long, around binary")
 
     # Of equal surroundings the first go on; all others are repeated from end to end.
-    same = ["gram", "h1", "h2"]
+    same = ["h1", "h2"]
     hashed = stored(around.withColumns({"h1": F.xxhash64("around"), "h2": F.xxhash64(F.lit(1), "around"),
                                         "last": F.col("start") + F.length("around")}), "surroundings")
     place = F.struct("doc", "key", "start")
-    least = stored(hashed.groupBy(*same).agg(F.min(place).alias("first")), "first-surroundings")
-    compared = hashed.join(least, same)
+    least = stored(hashed.groupBy(*same).agg(F.min(place).alias("first"), F.min("gram").alias("gram")), "first-surroundings")
+    compared = hashed.join(least.drop("gram"), same)
     later = compared.where(place != F.col("first")).select(
         *own, F.col("start").alias("first"), "last")
     large = stored(least.groupBy("gram").count().where(F.col("count") > MOST_TOGETHER).select("gram"), "large-groups")
@@ -231,7 +247,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
               .join(large, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
               .mapInPandas(_merge_partition, "doc long, key long, first long, last long"))
     apart = _later_windows(stored(
-        hashed.join(large, "gram").join(least.join(large, "gram"), same).where(place == F.col("first"))
+        hashed.join(large, "gram").join(least.join(large, "gram").drop("gram"), same).where(place == F.col("first"))
         .select(*own, "start", "around"), "large-surroundings"))
     spans = stored(later.unionByName(merged).unionByName(apart).groupBy(*own).agg(
         F.collect_set(F.struct("first", "last")).alias("spans")), "repeated-spans")
