@@ -247,7 +247,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
               .join(large, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
               .mapInPandas(_merge_partition, "doc long, key long, first long, last long"))
     apart = _later_windows(stored(
-        hashed.join(large, "gram").join(least.join(large, "gram").drop("gram"), same).where(place == F.col("first"))
+        hashed.join(large, "gram", "left_semi").join(least.join(large, "gram", "left_semi").drop("gram"), same).where(place == F.col("first"))
         .select(*own, "start", "around"), "large-surroundings"))
     spans = stored(later.unionByName(merged).unionByName(apart).groupBy(*own).agg(
         F.collect_set(F.struct("first", "last")).alias("spans")), "repeated-spans")
