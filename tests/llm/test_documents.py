@@ -85,3 +85,29 @@ def test_quality_counts(odd_documents, no_documents):
         assert r.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
         assert not (r.kept and r.base_failed)
     assert host_quality.judge(no_documents, ["text"]).count() == 0
+
+
+def _from_hosts(spark, hosts):
+    """``hosts``: {host: (clean texts, failing texts)}, all made up here."""
+    rows = [(f"{host} {i} " + "one two three four five six seven eight nine ten" if i < good else "too short", host)
+            for host, (good, bad) in hosts.items() for i in range(good + bad)]
+    judged = host_quality.judge(spark.createDataFrame(rows, "text string, source string"), ["source"]).collect()
+    return Counter((r.row["source"], r.base_failed, r.kept) for r in judged)
+
+
+def test_a_failing_host_loses_its_clean_texts(spark):
+    assert _from_hosts(spark, {"fair": (60, 3), "poor": (4, 36), None: (5, 0)}) == {
+        ("fair", False, True): 60, ("fair", True, False): 3, (None, False, True): 5,
+        ("poor", False, False): 4, ("poor", True, False): 36}
+
+
+def test_a_few_failures_do_not_condemn_a_small_host(spark):
+    hosts = {f"h{i}": (8, 2) for i in range(20)} | {"small": (1, 2)}
+    found = _from_hosts(spark, hosts)
+    assert found["small", False, True] == 1 and sum(n for k, n in found.items() if k[2]) == 161
+
+
+def test_symbols_and_repeated_lines_are_counted(spark):
+    text = "# a | b\nsame\n\nsame \nsame\n  \n# a | b\n$5 <tag>"
+    stats = host_quality.judge(spark.createDataFrame([(text, "h")], "text string, source string"), ["source"]).first().stats
+    assert (stats["n_symbols"], stats["n_lines"], stats["n_dup_lines"]) == (7, 6, 2)
