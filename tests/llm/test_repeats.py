@@ -54,6 +54,15 @@ def test_equals_looking_up_every_window(spark, monkeypatch):
     assert {i: (found[i], expected[i]) for i in expected if found[i] != expected[i]} == {}
 
 
+def test_split_groups_equal_looking_up_every_window(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_TOGETHER", 2)
+    documents = _documents()
+    table = spark.createDataFrame(list(documents.items()), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+             for r in repeats.remove_repeats(table).collect()}
+    assert found == _expected(documents)
+
+
 def test_no_task_gathers_all_texts_beside_a_common_passage(spark, monkeypatch):
     """Every document goes on differently before and behind the same passage."""
     rng = random.Random(3)
@@ -63,7 +72,7 @@ def test_no_task_gathers_all_texts_beside_a_common_passage(spark, monkeypatch):
     merge = repeats._merge
 
     def merge_small_groups(group):
-        assert group["gram"].value_counts().max() < 4500
+        assert group["group"].value_counts().max() < 4500
         return merge(group)
 
     monkeypatch.setattr(repeats, "_merge", merge_small_groups)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,10 @@ LENGTH = 100
 GRAM = 40
 # Bytes of surroundings whose suffixes a task merges at a time; it never cuts an anchor's group.
 MERGE_BYTES = 1 << 19
-# Different surroundings of one anchor that a task merges; windows of larger groups meet by hash.
+# Different surroundings that are merged in one group; larger groups are split until they fit.
 MOST_TOGETHER = 1 << 12
+# Windows start at so many places beside an anchor: in a whole group, and in the parts it splits into.
+SPANS = (LENGTH - GRAM + 1, 16, 4, 1)
 # Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -125,7 +128,7 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 around += [data[a:b] for a, b in zip(starts[twice].tolist(), ends[twice].tolist(), strict=True)]
             grams, starts, at = map(np.concatenate, zip(*found, strict=True))
             counts = [len(f[0]) for f in found]
-            yield pd.DataFrame({"gram": grams, "doc": part["doc"].to_numpy().repeat(counts),
+            yield pd.DataFrame({"group": grams, "doc": part["doc"].to_numpy().repeat(counts),
                                 "key": part["key"].to_numpy().repeat(counts), "start": starts,
                                 "anchor": at - starts, "around": around})
 
@@ -142,7 +145,7 @@ def _may_repeat(group: pd.DataFrame) -> pd.Series:
 
 
 def _merge(group: pd.DataFrame) -> pd.DataFrame:
-    """Spans of the repeated windows in the surroundings of some anchors."""
+    """Spans of the repeated windows in some groups of surroundings."""
     group = group[_may_repeat(group)].reset_index(drop=True)
     if group.empty:
         return pd.DataFrame({"doc": [], "key": [], "first": [], "last": []})
@@ -163,11 +166,11 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come sorted by gram; merge many anchors at a time, each with all its rows."""
+    """Rows come sorted by group; merge many groups at a time, each with all its rows."""
     waiting = pd.DataFrame()
     for batch in batches:
         waiting = pd.concat([waiting, batch], ignore_index=True)
-        whole = waiting["gram"] != waiting["gram"].iloc[-1]
+        whole = waiting["group"] != waiting["group"].iloc[-1]
         if waiting.loc[whole, "around"].map(len).sum() > MERGE_BYTES:
             yield _merge(waiting[whole])
             waiting = waiting[~whole]
@@ -175,18 +178,47 @@ def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _merge(waiting)
 
 
-def _later_windows(around: DataFrame) -> DataFrame:
-    """Spans of the windows in surroundings that also stand at an earlier place, without bringing
-    the surroundings of an anchor together: every window goes its own way, by its hash."""
-    window = F.substring("around", F.col("skip") + 1, F.lit(LENGTH))
-    windows = (around.withColumn("skip", F.explode(F.sequence(F.lit(0), F.length("around") - LENGTH)))
-               .select("doc", "key", (F.col("start") + F.col("skip")).alias("first"),
-                       F.xxhash64(window).alias("h1"), F.xxhash64(F.lit(1), window).alias("h2")))
-    place = ["doc", "key", "first"]
-    earliest = windows.groupBy("h1", "h2").agg(F.min(F.struct(*place)).alias("place")).select("place.*")
-    # Places are unique, so that a window which very many texts share stays spread out here.
-    return (windows.select(*place).join(earliest, place, "left_anti")
-            .withColumn("last", F.col("first") + LENGTH))
+def _split(groups: DataFrame, span: int, part: int) -> DataFrame:
+    """Cut surroundings into pieces for the windows that start at ``part`` places in a row, out of
+    ``span``. Such windows share the bytes in the middle, so that only pieces with the same middle
+    stay in one group."""
+    back = F.col("back")
+    skipped = F.greatest(F.col("anchor") - back - part + 1, F.lit(0))
+    end = F.least(F.col("anchor") - back + LENGTH, F.length("around"))
+    middle = F.substring("around", F.col("anchor") - back + 1, F.lit(LENGTH - part + 1))
+    return (groups.withColumn("back", F.explode(F.sequence(back, back + span - 1, F.lit(part))))
+            .where((back <= F.col("anchor")) & (F.col("anchor") - back - part + 1 + LENGTH <= F.length("around")))
+            .select(F.xxhash64("group", "back", middle).alias("group"), "doc", "key",
+                    (F.col("start") + skipped).alias("start"), (F.col("anchor") - skipped).alias("anchor"), "back",
+                    F.substring("around", skipped + 1, end - skipped).alias("around")))
+
+
+def _repeated_spans(around: DataFrame) -> DataFrame:
+    """Spans (doc, key, first, last) of the windows in surroundings that also start earlier.
+
+    Of equal surroundings the first go on; all others are repeated from end to end. Groups that are
+    small enough are merged. Those of a passage which very many texts share are split by what their
+    windows have in common, and go through the same steps again. A group for windows of a single
+    place has only equal pieces, so nothing is left of it to merge."""
+    place = ["doc", "key", "start", "last", "anchor"]
+    groups, found = around.withColumn("back", F.lit(0)), []
+    for span, part in zip(SPANS, [*SPANS[1:], None], strict=True):
+        groups = stored(groups.withColumn("last", F.col("start") + F.length("around")), "surroundings")
+        firsts = stored(groups.groupBy("group", "anchor", F.xxhash64("around"), F.xxhash64(F.lit(1), "around")).agg(
+            F.min(F.struct("doc", "key", "start", "last", "back", "around")).alias("first"))
+            .select("group", "anchor", "first.*"), "first-surroundings")
+        # Places are unique, so that surroundings which very many texts share stay spread out here.
+        found.append(groups.join(firsts, place, "left_anti").select("doc", "key", F.col("start").alias("first"), "last"))
+        if part is None:
+            break
+        large = stored(firsts.groupBy("group").count().where(F.col("count") > MOST_TOGETHER).select("group"), "large-groups")
+        found.append(firsts.join(large, "group", "left_anti").select("group", "doc", "key", "start", "anchor", "around")
+                     .repartition("group").sortWithinPartitions("group")
+                     .mapInPandas(_merge_partition, "doc long, key long, first long, last long"))
+        if large.isEmpty():
+            break
+        groups = _split(firsts.join(large, "group", "left_semi"), span, part)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,25 +263,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     repeated = (found.repartitionByRange("gram", "doc").sortWithinPartitions("gram").mapInPandas(_twice, "doc long, at int")
                 .groupBy("doc").agg(F.collect_set("at").alias("anchors")))
     around = texts.join(repeated, "doc").mapInPandas(
-        _surroundings, "gram long, doc long, key long, start long, anchor long, around binary")
-
-    # Of equal surroundings the first go on; all others are repeated from end to end.
-    same = ["h1", "h2"]
-    hashed = stored(around.withColumns({"h1": F.xxhash64("around"), "h2": F.xxhash64(F.lit(1), "around"),
-                                        "last": F.col("start") + F.length("around")}), "surroundings")
-    place = F.struct("doc", "key", "start")
-    least = stored(hashed.groupBy(*same).agg(F.min(place).alias("first"), F.min("gram").alias("gram")), "first-surroundings")
-    compared = hashed.join(least.drop("gram"), same)
-    later = compared.where(place != F.col("first")).select(
-        *own, F.col("start").alias("first"), "last")
-    large = stored(least.groupBy("gram").count().where(F.col("count") > MOST_TOGETHER).select("gram"), "large-groups")
-    merged = (compared.where(place == F.col("first")).select("gram", *own, "start", "anchor", "around")
-              .join(large, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
-              .mapInPandas(_merge_partition, "doc long, key long, first long, last long"))
-    apart = _later_windows(stored(
-        hashed.join(large, "gram", "left_semi").join(least.join(large, "gram", "left_semi").drop("gram"), same).where(place == F.col("first"))
-        .select(*own, "start", "around"), "large-surroundings"))
-    spans = stored(later.unionByName(merged).unionByName(apart).groupBy(*own).agg(
+        _surroundings, "group long, doc long, key long, start long, anchor long, around binary")
+    spans = stored(_repeated_spans(around).groupBy(*own).agg(
         F.collect_set(F.struct("first", "last")).alias("spans")), "repeated-spans")
     return (rows.join(spans, own, "left").join(copies.withColumn("copy", F.lit(True)), own, "left")
             .select("doc_id", "data", "spans", F.coalesce("copy", F.lit(False)).alias("whole"))

@@ -13,30 +13,36 @@ from tillwise.functions.shipping import ship_with_job
 
 SHARD_BYTES = 1 << 17
 MOST_SHARDS = 256
-
-
-def sorted_suffixes(text: np.ndarray, length: int) -> np.ndarray:
-    """The places of a ring of bytes, ordered by the ``length`` bytes or more behind each."""
-    key, reach = text.astype(np.int64), 1
-    for reach in range(2, 8):
-        key = key << 8 | np.roll(text, 1 - reach)
+# Bytes of the words that a round of the merge deals suffixes by.
+WORD = 8
+
+
+def words(texts: list[np.ndarray], width: int) -> list[np.ndarray]:
+    """For each place in rings of bytes, the number of the word of ``width`` (at most 8) bytes that
+    starts there. All words of all rings are numbered through in their order."""
+    spelled = []
+    for text in texts:
+        word = text.astype(np.uint64)
+        for reach in range(1, width):
+            word = word << np.uint64(8) | np.roll(text, -reach)
+        spelled.append(word)
+    _, number = np.unique(np.concatenate(spelled), return_inverse=True)
+    return np.split(number, np.cumsum([len(t) for t in texts])[:-1])
+
+
+def sorted_suffixes(word: np.ndarray, length: int) -> np.ndarray:
+    """The places of a ring, ordered by the ``length`` bytes or more behind each. ``word`` has the
+    numbers of the words of ``WORD`` bytes that start there."""
+    rank, reach = word, WORD
     while True:
+        key = rank * (int(rank.max()) + 1) + np.roll(rank, -reach)
+        reach *= 2
         order = np.argsort(key)
         if reach >= length:
             return order
         ranked = key[order]
-        rank = np.zeros(len(text), np.int64)
+        rank = np.zeros(len(word), np.int64)
         rank[order[1:]] = np.cumsum(ranked[1:] != ranked[:-1])
-        key = rank * len(text) + np.roll(rank, -reach)
-        reach *= 2
-
-
-def _words_before(text: np.ndarray, width: int) -> np.ndarray:
-    """For each place in a ring of bytes, the ``width`` bytes before it as a number."""
-    word = np.zeros(len(text), np.int64)
-    for back in range(width, 0, -1):
-        word = word << 8 | np.roll(text, back)
-    return word
 
 
 def equal_prefixes(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,33 +52,43 @@ def equal_prefixes(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np
     number of its block: the suffixes whose first ``length`` bytes are the same.
 
     The merge never compares suffixes. It holds an interleaving of the shards, at first one
-    after the other. Each round deals the suffixes into buckets by the word before them, in
-    the order of the interleaving: that is the order by one more word. A block splits in the
-    round in which its common prefix ends."""
-    orders = [sorted_suffixes(t, length) for t in texts]
+    after the other. Each round deals the suffixes into buckets by the words before them, in
+    the order of the interleaving: that is the order by so many more bytes. A block splits in
+    the round in which its common prefix ends."""
+    word = words(texts, WORD)
+    orders = [sorted_suffixes(w, length) for w in word]
     # The interleaving names the shard of each suffix; within a shard the order never changes.
     source = np.repeat(np.arange(len(texts), dtype=np.uint8), list(map(len, texts)))
     block = np.zeros(len(source), np.int32)
     new = np.zeros(len(source), bool)
-    # A word and a rank in the interleaving are sorted together as one number of 63 bits.
+    # Words and a rank in the interleaving are sorted together as one number of 63 bits.
     rank = np.arange(len(source))
     rank_bits = len(source).bit_length()
-    widest = (63 - rank_bits) // 8
-    width = 0
-    for done in range(0, length, widest):
-        if width != min(widest, length - done):
-            width = min(widest, length - done)
-            transforms = np.concatenate([_words_before(t, width)[o] for t, o in zip(texts, orders, strict=True)])
-            transforms <<= rank_bits
-        keys = np.empty_like(transforms)
-        keys[np.argsort(source, kind="stable")] = transforms
-        keys |= rank
-        keys.sort()
-        order = keys & ((1 << rank_bits) - 1)
-        keys >>= rank_bits
-        source, block = source[order], block[order]
-        new[1:] = (block[1:] != block[:-1]) | (keys[1:] != keys[:-1])
-        block = np.cumsum(new, dtype=np.int32)
+    at_once = 2 if 3 * rank_bits <= 63 else 1
+
+    def before(word, width, count):
+        """The transforms of all shards: the last ``count`` words before each suffix in order."""
+        found = [np.roll(w, width)[o] for w, o in zip(word, orders, strict=True)]
+        if count == 2:
+            found = [np.roll(w, 2 * width)[o] << rank_bits | f for w, o, f in zip(word, orders, found, strict=True)]
+        return np.concatenate(found) << rank_bits
+
+    whole, rest = divmod(length, WORD)
+    rounds = [(before(words(texts, rest), rest, 1), 1)] if rest else []
+    rounds += [(before(word, WORD, at_once), whole // at_once)]
+    if whole % at_once:
+        rounds += [(before(word, WORD, 1), 1)]
+    for transforms, times in rounds:
+        for _ in range(times):
+            keys = np.empty_like(transforms)
+            keys[np.argsort(source, kind="stable")] = transforms
+            keys |= rank
+            keys.sort()
+            order = keys & ((1 << rank_bits) - 1)
+            keys >>= rank_bits
+            source, block = source[order], block[order]
+            new[1:] = (block[1:] != block[:-1]) | (keys[1:] != keys[:-1])
+            block = np.cumsum(new, dtype=np.int32)
     places = np.empty(len(source), np.int64)
     firsts = accumulate(map(len, texts[:-1]), initial=0)
     places[np.argsort(source, kind="stable")] = np.concatenate(
