@@ -1,5 +1,6 @@
 """Source mix, near duplicates and quality rules against plain Python over odd documents."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -34,6 +35,18 @@ def test_near_duplicates_link_all_close_fingerprints(odd_documents, no_documents
     assert near_duplicates.near_duplicates(no_documents, 4, 4).count() == 0
 
 
+def test_segments_of_any_width_find_the_same_pairs(spark):
+    rng = random.Random(2)
+    bases = [rng.getrandbits(64) for _ in range(20)]
+    prints = {b ^ sum(1 << i for i in rng.sample(range(64), n)) for b in bases for n in (0, 1, 2, 3, 4, 5)}
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    table = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+    expected = {frozenset((a, b)) for a in signed for b in signed if 0 < ((a ^ b) % (1 << 64)).bit_count() <= 4}
+    for segments in (near_duplicates.SEGMENTS, near_duplicates.WIDE_SEGMENTS):
+        found = near_duplicates.close_fingerprints(table, 4, segments).collect()
+        assert {frozenset(r) for r in found} == expected
+
+
 def test_different_texts_that_share_an_id_or_have_none_stay(spark):
     texts = ["one text about rivers and lakes", "quite another one on trains", "prices of tea rose again in May"]
     rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]),

@@ -50,6 +50,10 @@ class Search:
 
     def __init__(self, query_ids, queries, data_ids, data, k: int):
         self.query_ids, self.queries, self.data_ids, self.data, self.k = query_ids, queries, data_ids, data, k
+        # Doubles multiply faster, and are exact while no sum of products can reach 2**53.
+        if len(queries) and len(data) and float(np.abs(queries).max(initial=0)) * float(
+                np.abs(data).max(initial=0)) * queries.shape[1] < 2**53:
+            self.queries, self.data = queries.astype(np.float64), data.astype(np.float64)
         self.scores = np.full((len(queries), k), NONE, np.int64)
         self.ids = np.full((len(queries), k), np.iinfo(np.int64).max, np.int64)
         if len(queries) and len(data):
@@ -76,7 +80,7 @@ class Search:
                 self._visit(child, d)
 
     def _compare(self, q: np.ndarray, d: np.ndarray) -> None:
-        scores = self.queries[q] @ self.data[d].T
+        scores = (self.queries[q] @ self.data[d].T).astype(np.int64, copy=False)
         scores[self.query_ids[q][:, None] == self.data_ids[d]] = NONE
         useful = ((scores >= self.scores[q, -1:]) & (scores > NONE)).any(axis=0)
         if useful.any():

@@ -11,8 +11,11 @@ from tillwise.llm.components import components
 from tillwise.llm.fingerprints import fingerprint
 from tillwise.llm.tables import stored
 
-# Bits in each segment of a fingerprint.
+# Bits in each segment of a fingerprint. Wider segments need 562 look-ups for four bits instead of 45,
+# but bring up a hundred and sixty times fewer fingerprints by chance. That pays from MANY on.
 SEGMENTS = (21, 21, 22)
+WIDE_SEGMENTS = (32, 32)
+MANY = 25_000_000
 
 
 def _signed(bits: int) -> int:
@@ -38,7 +41,7 @@ def probes(max_distance: int, segments: tuple[int, ...] = SEGMENTS) -> list[tupl
     return found
 
 
-def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+def close_fingerprints(prints: DataFrame, max_distance: int, segments: tuple[int, ...] = SEGMENTS) -> DataFrame:
     """Pairs (high, low) of the distinct fingerprints in ``prints.fingerprint`` that differ in
     1 to ``max_distance`` bits.
 
@@ -46,7 +49,7 @@ def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     Hamming ball around its own segments, and the full distance is verified in the join. Of two
     fingerprints only one looks up the other: the one whose lowest differing bit in that
     segment is 0, or the smaller one if the segments are equal."""
-    balls = probes(max_distance)
+    balls = probes(max_distance, segments)
 
     def each(rows, names):
         return F.explode(F.array(*[F.struct(*[F.lit(v).cast("long").alias(n)
@@ -75,7 +78,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int, max_distance: int)
     prints = stored(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
                     "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    reached = components(close_fingerprints(distinct, max_distance))
+    segments = SEGMENTS if distinct.count() < MANY else WIDE_SEGMENTS
+    reached = components(close_fingerprints(distinct, max_distance, segments))
     linked = stored(distinct.join(reached, distinct["fingerprint"] == reached["node"])
                     .select("fingerprint", "first_id", "component"), "linked-fingerprints")
     least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
