@@ -120,3 +120,16 @@ def test_forest_beats_linear_on_an_interaction():
     design = np.c_[np.ones(len(x)), x]
     plane = design @ np.linalg.lstsq(design, y, rcond=None)[0]
     assert np.abs(forest - y).mean() < np.abs(plane - y).mean() / 3
+
+
+def test_trees_without_a_wanted_cell_are_not_grown():
+    x = np.array([[day, hour] for day in range(4) for hour in range(5)])
+    w = np.ones((3, len(x)))
+    s = w * np.arange(len(x)) ** 2
+    s[1] = 7.0
+    full, _ = grow(x, w, s, s * s)
+    need = np.zeros_like(w, dtype=bool)
+    need[2, 6] = True
+    some, _ = grow(x, w, s, s * s, need=need)
+    assert some[2, 6] == full[2, 6]
+    assert np.isnan(some[:2]).all()
