@@ -60,3 +60,14 @@ def test_forecasts_of_the_last_week_are_those_of_all_weeks(spark):
     every = fc.cell_forecasts(cells)
     last = every.agg(F.max("week_idx")).first()[0]
     assert sorted(fc.cell_forecasts(cells, last_week=True).collect()) == sorted(every.where(F.col("week_idx") == last).collect())
+
+
+def test_stored_sales_keep_the_rows_of_a_series_and_day_together(spark, tmp_path):
+    raw = spark.createDataFrame(
+        [(i, f"S{i % 7}", "K1", f"2026/01/{i % 5 + 1:02d}", "Mon", "W05", "09:00", "1", "2", "30", dt.datetime(2026, 2, 2))
+         for i in range(700)],
+        "entry_id long, shop_code string, counter string, Date string, Weekday string, Week_num string, Time string, "
+        "order_counts string, cups string, revenues string, loaded_at timestamp_ntz")
+    for stored in (ing.ingest_by_month(raw), ing.ingest_sales(raw)):
+        days = stored.select("shop_code", "date", F.spark_partition_id().alias("part")).distinct()
+        assert days.count() == 35

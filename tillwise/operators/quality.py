@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise import SERIES
 from tillwise.functions import week_start
+from tillwise.functions.spreading import deal_out
 
 
 def late_entry_report(sales: DataFrame, late_after_days: int = 1) -> DataFrame:
@@ -22,8 +23,10 @@ def late_entry_report(sales: DataFrame, late_after_days: int = 1) -> DataFrame:
 
 
 def repeated_slot_report(sales: DataFrame) -> DataFrame:
-    """Slots keyed more than once under different entries, with the spread of their values."""
-    return (sales.groupBy(*SERIES, "date", "time")
+    """Slots keyed more than once under different entries, with the spread of their values. Nearly
+    every slot is keyed once, so rows are dealt out before they are grouped."""
+    rows = sales.select(*SERIES, "date", "time", "entry_id", "cups", "revenue")
+    return (deal_out(rows, *SERIES, "date").groupBy(*SERIES, "date", "time")
             .agg(F.count(F.lit(1)).alias("n_entries"),
                  F.min("cups").alias("min_cups"), F.max("cups").alias("max_cups"),
                  F.min("revenue").alias("min_revenue"), F.max("revenue").alias("max_revenue"),
