@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import features as feats
 from tillwise.operators import forecast as fc
-from tillwise.operators import trees
+from tillwise.operators import treegrow, trees
 from tillwise.operators.treegrow import grow, poisson_weights
 
 
@@ -133,3 +133,23 @@ def test_trees_without_a_wanted_cell_are_not_grown():
     some, _ = grow(x, w, s, s * s, need=need)
     assert some[2, 6] == full[2, 6]
     assert np.isnan(some[:2]).all()
+
+
+def test_forests_of_many_folds_grow_together_and_forecast_as_alone(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.array([(d, h, int(d > 4)) for d in range(7) for h in range(4)])
+    folds = []
+    for k in range(1, 6):
+        w = rng.poisson(0.4 * k, (20, len(x))).astype(float)
+        w[:, 0] += 1
+        y = rng.integers(1, 50, w.shape)
+        folds.append((w, w * y, w * y * y, rng.choice(len(x), 9, replace=False)))
+    alone = [treegrow.forest_predict(x, *fold) for fold in folds]
+    calls = []
+    monkeypatch.setattr(treegrow, "grow", lambda *a, **k: calls.append(1) or grow(*a, **k))
+    together = treegrow.FoldForecasts(x)
+    got = [together.add(*fold) for fold in folds]
+    together.finish()
+    assert len(calls) == 1
+    for one, other in zip(alone, got):
+        np.testing.assert_array_equal(one, other)
