@@ -4,11 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tillwise.functions import spreading
 from tillwise.operators import features as feats
 from tillwise.operators import forecast as fc
 from tillwise.operators import ingest as ing
 from tillwise.operators import targets as tg
-from tillwise.operators import trees
+from tillwise.operators import quality, trees
 
 SERIES_ROW = "entry_id long, shop_code string, counter string, date date, time string, hour int, cups double, revenue double"
 
@@ -62,6 +63,20 @@ def test_forecasts_of_the_last_week_are_those_of_all_weeks(spark):
     assert sorted(fc.cell_forecasts(cells, last_week=True).collect()) == sorted(every.where(F.col("week_idx") == last).collect())
 
 
+def test_groupings_of_large_tables_get_more_parts(spark, tmp_path, monkeypatch):
+    _sales(spark).coalesce(1).write.parquet(str(tmp_path / "sales"))
+    sales = spark.read.parquet(str(tmp_path / "sales"))
+    holidays = spark.createDataFrame([], "holiday_date date, name string")
+    feats.ranked_features(sales, holidays).coalesce(1).write.parquet(str(tmp_path / "feat"))
+    feat = spark.read.parquet(str(tmp_path / "feat"))
+    monkeypatch.setattr(spreading, "PART_BYTES", 50)
+    for table, grouped in ((sales, tg.slot_history), (sales, quality.repeated_slot_report), (feat, fc.feature_cells),
+                           (feat, trees.resampling_units)):
+        parts = spreading.parts_for(table)
+        assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert f", {parts})" in grouped(table)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_sales_keep_the_rows_of_a_series_and_day_together(spark, tmp_path):
     raw = spark.createDataFrame(
         [(i, f"S{i % 7}", "K1", f"2026/01/{i % 5 + 1:02d}", "Mon", "W05", "09:00", "1", "2", "30", dt.datetime(2026, 2, 2))
