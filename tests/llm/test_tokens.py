@@ -1,5 +1,6 @@
 """Token counts, token files and packing against the tokenizer libraries on whole texts."""
 
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tillwise.llm import huffman, packing, token_files
 from tillwise.llm.piece_counts import piece_count
+from tillwise.llm.word_tokens import SMALL_LETTERS, WordTokens
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +27,22 @@ def _ids(word_json, texts, end):
     return [library.encode(t or "", add_special_tokens=False).ids + [end] for t in texts]
 
 
+def test_small_letters_skip_normalising_and_keep_their_ids(word_json):
+    words = WordTokens(word_json)
+    assert words.letters is not words.library
+    texts = [f"{a}{b}{SMALL_LETTERS[i:i + 3]}" for i, a in enumerate(SMALL_LETTERS) for b in SMALL_LETTERS]
+    texts += ["The the THE the, The,", "École école. ÉCOLE"]
+    for found, ids in zip(words.encode(texts), _ids(word_json, texts, 0), strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == ids[:-1]
+
+
+def test_a_tokenizer_that_reads_letters_otherwise_is_used_whole(word_json):
+    # Without byte-level letters, accented ones get other ids.
+    other = json.loads(word_json) | {"pre_tokenizer": {"type": "Whitespace"}}
+    words = WordTokens(json.dumps(other))
+    assert words.letters is words.library
+
+
 def test_piece_counts_equal_the_library(odd_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

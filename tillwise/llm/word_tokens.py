@@ -6,20 +6,22 @@ import hashlib
 import re
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import filterfalse, islice
 from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from tillwise.functions.shipping import ship_with_job
 
 # A word of Latin letters, perhaps with ASCII punctuation behind it (no apostrophe).
 LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 CUT = re.compile(rb"(?<! ) |\n")
+SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 WORD_END = "</w>"
-# Words that a worker remembers, and bytes of text that it takes apart at a time.
-KNOWN_WORDS = 400_000
+# Words and parts of words that a worker remembers, and bytes of text that it takes apart at a time.
+KNOWN_WORDS = 700_000
 SLICE = 1 << 20
 # New words that the library gets as one text.
 TOGETHER = 200
@@ -35,6 +37,16 @@ def slices(data: bytes, size: int = SLICE) -> Iterator[bytes]:
     yield data[at:]
 
 
+def for_letters(library: Tokenizer) -> Tokenizer:
+    """A tokenizer with the model of ``library`` for small Latin letters and spaces, which need no
+    normalising and no pattern to be taken apart; ``library`` itself if it reads them otherwise."""
+    short = Tokenizer(library.model)
+    short.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+    trial = f"{SMALL_LETTERS} {' '.join(SMALL_LETTERS)}"
+    same = short.encode(trial).ids == library.encode(trial, add_special_tokens=False).ids
+    return short if same else library
+
+
 class WordTokens:
     """Encodes texts as ``Tokenizer.encode`` does without adding special tokens.
 
@@ -45,11 +57,12 @@ class WordTokens:
     def __init__(self, tokenizer: str):
         """``tokenizer`` is the text of the tokenizer's JSON file."""
         self.library = Tokenizer.from_str(tokenizer)
+        self.letters = for_letters(self.library)
         vocabulary = self.library.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        # The ids of words, and of the letters and marks that words were taken apart into.
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
@@ -69,49 +82,55 @@ class WordTokens:
 
     def _look_up(self, waiting: list[tuple[list[bytes], list[bytes]]]) -> None:
         """Add the ids of each list of words to the list beside it."""
-        for known in (self.words, self.parts):
-            if len(known) > KNOWN_WORDS:
-                for oldest in list(islice(known, len(known) // 2)):
-                    del known[oldest]
-        self._learn(set().union(*(words for _, words in waiting)).difference(self.words))
+        known = self.known
+        if len(known) > KNOWN_WORDS:
+            for oldest in list(islice(known, len(known) // 2)):
+                del known[oldest]
+        self._learn({word for _, words in waiting for word in filterfalse(known.__contains__, words)})
         for ids, words in waiting:
-            ids.append(b"".join(map(self.words.__getitem__, words)))
+            ids.append(b"".join(map(known.__getitem__, words)))
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode the letters of new words together and everything else by itself."""
-        taken_apart, letters, others = {}, set(), {""}
-        for word in words:
+        known = self.known
+        # Small ASCII letters alone are what most words are, or are taken apart into.
+        letters = {word for word in words if word.isalpha() and word.islower()}
+        taken_apart, others = [], set()
+        for word in words - letters:
             text = word.decode("utf-8")
             match = LETTERS_THEN_MARKS.fullmatch(text)
             if match:
-                head, tail = match[1].lower(), match[2]
-                letters.add(head)
+                head, tail = match[1].lower().encode("utf-8"), match[2].encode("utf-8")
+                if head not in known:
+                    letters.add(head)
+                if tail and tail not in known:
+                    others.add(tail)
+                if head != word:
+                    taken_apart.append((word, head, tail))
             else:
-                head, tail = "", text
-            others.add(tail)
-            taken_apart[word] = head, tail
-        letters = [part for part in letters if part not in self.parts]
-        if not self._learn_letters(letters):
-            others.update(letters)
-        others = [part for part in others if part not in self.parts]
-        for part, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False),
-                               strict=True):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        parts = self.parts
-        for word, (head, tail) in taken_apart.items():
-            self.words[word] = parts[head] + parts[tail] if tail else parts[head]
-
-    def _learn_letters(self, words: list[str]) -> bool:
+                others.add(word)
+        if not self._learn_letters(list(letters)):
+            others |= letters
+        rest = [word.decode("utf-8") for word in others]
+        for word, found in zip(others, self.library.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, head, tail in taken_apart:
+            known[word] = known[head] + known[tail] if tail else known[head]
+
+    def _learn_letters(self, words: list[bytes]) -> bool:
         """Encode many words as one text and cut its ids behind each token that ends a word."""
-        texts = [" ".join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.array([i for encoding in found for i in encoding.ids], "<u4")
+        parts = []
+        # Text by text: threads of the library would wait for each other.
+        for i in range(0, len(words), TOGETHER):
+            text = b" ".join(words[i:i + TOGETHER]).decode("utf-8")
+            parts.append(np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4"))
+        ids = np.concatenate([np.zeros(0, "<u4"), *parts])
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
         if len(ends) != len(words) or len(words) and ends[-1] != ids.nbytes:
             return False
         data, start = ids.tobytes(), 0
         for word, end in zip(words, ends.tolist(), strict=True):
-            self.parts[word] = data[start:end]
+            self.known[word] = data[start:end]
             start = end
         return True
 
