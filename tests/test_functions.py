@@ -48,6 +48,11 @@ def test_coerce_measures(spark):
     assert whole == [12, -3]
 
 
+def test_digits_at_both_ends_do_not_make_a_number(spark):
+    values = ["1e5", "0x1", "1_0", "1 2", "1\x012", "1-2", "007", "9" * 25]
+    assert one(spark, coerce_number, values) == [0.0] * 6 + [7.0, 1e25]
+
+
 @pytest.mark.parametrize("num,den,pct", [
     (201, 403, 49.9), (1, 8, 12.5), (3, 8, 37.5), (1, 16, 6.2), (3, 16, 18.8),
     (-40, 100, -40.0), (5, 0, None), (0, 7, 0.0), (1, 2000, 0.0), (3, 2000, 0.2),
