@@ -63,6 +63,21 @@ def test_forecasts_of_the_last_week_are_those_of_all_weeks(spark):
     assert sorted(fc.cell_forecasts(cells, last_week=True).collect()) == sorted(every.where(F.col("week_idx") == last).collect())
 
 
+def test_parts_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    _sales(spark).coalesce(1).write.parquet(str(tmp_path / "sales"))
+    sales = spark.read.parquet(str(tmp_path / "sales"))
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(f.stat().st_size for f in (tmp_path / "sales").glob("*.parquet"))
+    monkeypatch.setattr(spreading, "PART_BYTES", size // (cores + 2))
+    parts = spreading.parts_for(sales)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(10 * parts))
+    try:
+        assert spreading.deal_out(sales, "shop_code").rdd.getNumPartitions() == parts > cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_groupings_of_large_tables_get_more_parts(spark, tmp_path, monkeypatch):
     _sales(spark).coalesce(1).write.parquet(str(tmp_path / "sales"))
     sales = spark.read.parquet(str(tmp_path / "sales"))
