@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillwise.functions import spreading
@@ -63,6 +64,32 @@ def test_forecasts_of_the_last_week_are_those_of_all_weeks(spark):
     assert sorted(fc.cell_forecasts(cells, last_week=True).collect()) == sorted(every.where(F.col("week_idx") == last).collect())
 
 
+def _close(found, expected):
+    assert len(found) == len(expected) > 0
+    for one, other in zip(sorted(found), sorted(expected), strict=True):
+        assert one[:1] == other[:1] and one[1:] == pytest.approx(other[1:], rel=1e-9)
+
+
+def test_forecasts_beside_the_rows_are_those_of_their_cells(spark):
+    sales = _sales(spark).withColumn("hour", F.when(F.col("entry_id") % 9 > 0, F.col("hour")))
+    holidays = spark.createDataFrame([(dt.date(2026, 1, 20), "Shop day")], "holiday_date date, name string")
+    feat = feats.ranked_features(sales, holidays)
+    expected = fc.attach(feat, fc.cell_forecasts(fc.feature_cells(feat)))
+    columns = ["entry_id", "counter", "bl_forecast", "lr_forecast"]
+
+    def values(df):
+        return [((r.counter, r.entry_id), r.bl_forecast, r.lr_forecast) for r in df.select(columns).collect()]
+
+    _close(values(fc.with_forecasts(feat)), values(expected))
+
+
+def test_walk_forward_scores_send_the_rows_through_one_shuffle(spark, tmp_path):
+    feats.ranked_features(_sales(spark), spark.createDataFrame([], "holiday_date date, name string")).write.parquet(str(tmp_path / "feat"))
+    scores = fc.walk_forward_scores(fc.walk_forward_predictions(spark.read.parquet(str(tmp_path / "feat"))))
+    # The others carry sums, fits and lists of fits, one row for each week or series.
+    assert _shuffles(scores) <= 4
+
+
 def test_parts_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
     _sales(spark).coalesce(1).write.parquet(str(tmp_path / "sales"))
     sales = spark.read.parquet(str(tmp_path / "sales"))
