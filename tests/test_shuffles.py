@@ -81,6 +81,8 @@ def test_forecasts_beside_the_rows_are_those_of_their_cells(spark):
         return [((r.counter, r.entry_id), r.bl_forecast, r.lr_forecast) for r in df.select(columns).collect()]
 
     _close(values(fc.with_forecasts(feat)), values(expected))
+    last = feat.agg(F.max("week_idx")).first()[0]
+    _close(values(fc.last_week_forecasts(feat)), values(expected.where(F.col("week_idx") == last)))
 
 
 def test_walk_forward_scores_send_the_rows_through_one_shuffle(spark, tmp_path):
