@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillwise import SERIES
 from tillwise.functions import round1, week_start
 from tillwise.functions.shipping import ship_with_job
+from tillwise.functions.spreading import deal_out
 from tillwise.operators.features import FEATURES4, FIRST_FOLD
-from tillwise.operators.forecast import PINV_RCOND, attach, cell_forecasts, feature_cells, mape
+from tillwise.operators.forecast import PINV_RCOND, mape, with_forecasts
 from tillwise.operators.notes import note_weather
 
 ship_with_job(__name__)
@@ -109,7 +110,8 @@ def _fit_series(cells: pd.DataFrame) -> pd.DataFrame:
     return cells.loc[tested, [*SERIES, "date", "hour"]].assign(factor_forecast=np.where(whole, fitted, mean[at]))
 
 
-def _fit(cells: pd.DataFrame) -> pd.DataFrame:
+def _fit(hours: pd.DataFrame, days: pd.DataFrame) -> pd.DataFrame:
+    cells = hours.merge(days.drop(columns=[f"_{c}" for c in SERIES]), left_on="date", right_on="_date")
     if cells["week_idx"].nunique() <= FIRST_FOLD:
         return cells.iloc[:0][[*SERIES, "date", "hour"]].assign(factor_forecast=0.0)
     return _fit_series(cells)
@@ -120,14 +122,17 @@ def external_factor_backtest(feat: DataFrame, external: DataFrame) -> DataFrame:
     of one that also knows long weekends, school holidays, events, special days and the weather.
 
     Rows are first reduced to one per series, day and hour, so a series' group grows with its
-    opening hours only. ``external`` has one row for every shop day with sales."""
-    hours = (feat.groupBy(*SERIES, "week_idx", "date", *FEATURES4)
-             .agg(F.count("*").alias("n"), F.sum("revenue").alias("sy"))
-             .join(day_factors(external), ["shop_code", "date"]))
-    fitted = hours.groupBy(*SERIES).applyInPandas(
+    opening hours only. Its days' factors come as a second group, so that the hours stay where they
+    were summed. ``external`` has one row for every shop day with sales."""
+    hours = (deal_out(feat.select(*SERIES, "week_idx", "date", *FEATURES4, "revenue"), *SERIES)
+             .groupBy(*SERIES, "week_idx", "date", *FEATURES4)
+             .agg(F.count("*").alias("n"), F.sum("revenue").alias("sy")))
+    days = (feat.select(*SERIES, "date").distinct().join(day_factors(external), ["shop_code", "date"])
+            .withColumnsRenamed({c: f"_{c}" for c in (*SERIES, "date")}))
+    fitted = hours.groupBy(*SERIES).cogroup(days.groupBy(*[f"_{c}" for c in SERIES])).applyInPandas(
         _fit, "shop_code string, counter string, date date, hour int, factor_forecast double")
     fitted = fitted.withColumnsRenamed({c: f"_{c}" for c in (*SERIES, "date", "hour")})
-    rows = attach(feat.where(F.col("week_idx") >= FIRST_FOLD), cell_forecasts(feature_cells(feat)))
+    rows = with_forecasts(feat).where(F.col("week_idx") >= FIRST_FOLD)
     same = F.col("hour").eqNullSafe(F.col("_hour"))
     for key in (*SERIES, "date"):
         same = same & (F.col(key) == F.col(f"_{key}"))
