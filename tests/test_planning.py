@@ -86,6 +86,18 @@ def test_a_forecast_of_next_week_leaves_the_backtest_alone(spark, history):
     assert [tuple(r) for r in sorted(beside)] == [pytest.approx(tuple(r)) for r in sorted(alone)]
 
 
+def test_stored_forecast_rows_have_the_forecasts_of_their_cells(spark, history):
+    feat, _ = history
+    columns = ["entry_id", "bl_forecast", "lr_forecast", "rf_forecast"]
+    by_cells = fc.attach(feat, q._all_forecasts(feat))
+    expected = by_cells.select(columns).collect()
+    rows = q._forecast_rows(feat)
+    assert rows.columns == [*feat.columns, *columns[1:]]
+    assert [tuple(r) for r in sorted(rows.select(columns).collect())] == [pytest.approx(tuple(r)) for r in sorted(expected)]
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (rows, by_cells)]
+    assert shuffles[0] < shuffles[1]
+
+
 def test_chained_target_runs_lose_nothing_and_can_be_repeated(spark, data_root, tables_dir):
     folder = f"{data_root}/sf0.001"
     first = q.weekly_target_runs(spark, folder, q.PLANNING_DATES[:2])
